@@ -81,158 +81,109 @@ def _rate_lookup(settings: Settings) -> Column:
     return F.create_map(*pairs)
 
 
-def add_fx_conversion(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """fx_rate_used (1.0 for an unknown or missing code) and the USD amounts."""
-    rate = F.coalesce(
-        F.try_element_at(_rate_lookup(settings), F.col("currency")),
-        F.lit(1).cast(RATE),
-    ).cast(RATE)
-    df = df.withColumn("fx_rate_used", rate)
-    return df.withColumns(
-        {
-            "invoice_amount_usd": round_money(F.col("invoice_amount") * F.col("fx_rate_used")),
-            "amount_paid_usd": round_money(F.col("amount_paid") * F.col("fx_rate_used")),
-        }
-    )
-
-
-def add_days_to_pay(df: DataFrame) -> DataFrame:
-    withheld = flag(F.col("status").isin(UNSETTLED_STATUSES))
-    return df.withColumn(
-        "days_to_pay",
-        F.when(~withheld, F.datediff("payment_date", "posting_date")).cast("int"),
-    )
-
-
 def _floored_difference(a: Column, b: Column) -> Column:
     diff = a - b
     # Not greatest(): that would turn a missing balance into 0.
     return money(F.when(diff < 0, F.lit(0)).otherwise(diff))
 
 
-def add_outstanding_balance(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "outstanding_amount": _floored_difference(F.col("invoice_amount"), F.col("amount_paid")),
-            "outstanding_amount_usd": _floored_difference(
-                F.col("invoice_amount_usd"), F.col("amount_paid_usd")
-            ),
-        }
-    )
-
-
-def add_overdue_status(df: DataFrame, snapshot: Column) -> DataFrame:
-    overdue = flag(
-        (F.col("outstanding_amount") > 0)
-        & (F.col("due_date") < snapshot)
-        & not_equal_null_safe(F.col("status"), "Voided")
-    )
-    df = df.withColumn("is_overdue", overdue)
-    return df.withColumn(
-        "days_past_due",
-        F.when(F.col("is_overdue"), F.datediff(snapshot, F.col("due_date"))).cast("int"),
-    )
-
-
-def add_aging_bucket(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    first, second, third = settings.aging_edges
-    overdue = F.col("is_overdue")
-    days = F.col("days_past_due")
-    bucket = (
-        F.when(overdue & (days <= first), "0-30 Days")
-        .when(overdue & (days <= second), "31-60 Days")
-        .when(overdue & (days <= third), "61-90 Days")
+def row_level_levels(settings: Settings, snapshot: Column) -> list:
+    """The row-level derived columns as dependency levels.
+
+    Each level is a name -> expression dict whose expressions read only input
+    columns and columns of earlier levels, so each level is one projection
+    and Catalyst collapses them into a single code-generated stage.
+    """
+    col = F.col
+    status = col("status")
+    paid = status == "Paid"
+    not_voided = not_equal_null_safe(status, "Voided")
+    age = F.datediff(snapshot, col("posting_date"))
+    posted = col("posting_date")
+    po = col("po_number")
+
+    first = {
+        # fx_conversion: rate of the exact currency code, 1.0 when unknown.
+        "fx_rate_used": F.coalesce(
+            F.try_element_at(_rate_lookup(settings), col("currency")), F.lit(1).cast(RATE)
+        ).cast(RATE),
+        # days_to_pay: withheld for unsettled statuses; NULL or unknown keep it.
+        "days_to_pay": F.when(
+            ~flag(status.isin(UNSETTLED_STATUSES)), F.datediff(col("payment_date"), posted)
+        ).cast("int"),
+        # outstanding_balance, floored at zero; a missing amount stays missing.
+        "outstanding_amount": _floored_difference(col("invoice_amount"), col("amount_paid")),
+        "is_discount_eligible": flag(
+            col("discount_terms").contains(settings.discount_marker)
+            & (col("discount_amount") > 0)
+            & col("discount_due_date").isNotNull()
+        ),
+        # po_match: no purchase-order table is consulted.
+        "is_po_based": has_visible_text(po) & ~flag(po.isin(PO_MISSING_TOKENS)),
+        "late_payment_flag": flag(
+            paid
+            & col("payment_date").isNotNull()
+            & col("due_date").isNotNull()
+            & (col("payment_date") > col("due_date"))
+        ),
+        # stale_workflow, measured from posting.
+        "blocked_over_30_days": flag((status == "Blocked") & (age > settings.blocked_days)),
+        "in_review_over_15_days": flag((status == "In Review") & (age > settings.review_days)),
+        "posting_month_num": F.month(posted).cast("int"),
+        "posting_month_name": F.date_format(posted, "MMM"),
+        "posting_month_label": F.date_format(posted, "MMM yyyy"),
+    }
+    owes = col("outstanding_amount") > 0
+    eligible = col("is_discount_eligible")
+    second = {
+        "invoice_amount_usd": round_money(col("invoice_amount") * col("fx_rate_used")),
+        "amount_paid_usd": round_money(col("amount_paid") * col("fx_rate_used")),
+        "is_overdue": flag(owes & (col("due_date") < snapshot) & not_voided),
+        # Discounts. An invoice paid in the window net of its discount keeps
+        # a balance, so after the window it is both captured and missed.
+        "discount_captured_calc": flag(eligible & paid & (col("payment_date") <= col("discount_due_date"))),
+        "discount_missed_calc": flag(
+            eligible
+            & (
+                (paid & (col("payment_date") > col("discount_due_date")))
+                | (owes & (col("discount_due_date") < snapshot))
+            )
+        ),
+        "has_po_exception": col("is_po_based") & flag(status.isin(PO_EXCEPTION_STATUSES)),
+        "days_open_as_of_snapshot": F.when(flag(owes & not_voided), age).cast("int"),
+    }
+    value = round_money(col("discount_amount") * col("fx_rate_used"))
+    zero = money(F.lit(0))
+    third = {
+        "outstanding_amount_usd": _floored_difference(col("invoice_amount_usd"), col("amount_paid_usd")),
+        "days_past_due": F.when(col("is_overdue"), F.datediff(snapshot, col("due_date"))).cast("int"),
+        "captured_discount_value": F.when(col("discount_captured_calc"), value).otherwise(zero),
+        "missed_discount_value": F.when(col("discount_missed_calc"), value).otherwise(zero),
+        "first_pass_match": col("is_po_based") & ~col("has_po_exception"),
+        "missed_discount_flag": col("discount_missed_calc"),
+    }
+    overdue = col("is_overdue")
+    days = col("days_past_due")
+    low, middle, high = settings.aging_edges
+    fourth = {
+        "aging_bucket": F.when(overdue & (days <= low), "0-30 Days")
+        .when(overdue & (days <= middle), "31-60 Days")
+        .when(overdue & (days <= high), "61-90 Days")
         .when(overdue, "90+ Days")
-        .otherwise("Current")
-    )
-    return df.withColumn("aging_bucket", bucket)
+        .otherwise("Current"),
+    }
+    return [first, second, third, fourth]
 
 
-def add_discount_metrics(df: DataFrame, snapshot: Column, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Eligibility, captured/missed outcome and their USD values.
+ROW_LEVEL_COLUMNS = [c for c in DERIVED_COLUMNS if c not in (
+    "duplicate_risk_flag", "is_exception", "issue_type", "urgency_level", "urgency_sort")]
 
-    An invoice paid inside the window net of its discount keeps a balance, so
-    once the window has passed it counts as both captured and missed.
-    """
-    eligible = flag(
-        F.col("discount_terms").contains(settings.discount_marker)
-        & (F.col("discount_amount") > 0)
-        & F.col("discount_due_date").isNotNull()
-    )
-    df = df.withColumn("is_discount_eligible", eligible)
-    paid = F.col("status") == "Paid"
-    captured = flag(
-        F.col("is_discount_eligible") & paid & (F.col("payment_date") <= F.col("discount_due_date"))
-    )
-    missed = flag(
-        F.col("is_discount_eligible")
-        & (
-            (paid & (F.col("payment_date") > F.col("discount_due_date")))
-            | ((F.col("outstanding_amount") > 0) & (F.col("discount_due_date") < snapshot))
-        )
-    )
-    df = df.withColumns({"discount_captured_calc": captured, "discount_missed_calc": missed})
-    value = round_money(F.col("discount_amount") * F.col("fx_rate_used"))
-    zero = money(F.lit(0))
-    return df.withColumns(
-        {
-            "captured_discount_value": F.when(F.col("discount_captured_calc"), value).otherwise(zero),
-            "missed_discount_value": F.when(F.col("discount_missed_calc"), value).otherwise(zero),
-        }
-    )
-
-
-def add_po_match(df: DataFrame) -> DataFrame:
-    po = F.col("po_number")
-    po_based = has_visible_text(po) & ~flag(po.isin(PO_MISSING_TOKENS))
-    df = df.withColumn("is_po_based", po_based)
-    exception = F.col("is_po_based") & flag(F.col("status").isin(PO_EXCEPTION_STATUSES))
-    df = df.withColumn("has_po_exception", exception)
-    return df.withColumn("first_pass_match", F.col("is_po_based") & ~F.col("has_po_exception"))
-
-
-def add_late_payment(df: DataFrame) -> DataFrame:
-    late = flag(
-        (F.col("status") == "Paid")
-        & F.col("payment_date").isNotNull()
-        & F.col("due_date").isNotNull()
-        & (F.col("payment_date") > F.col("due_date"))
-    )
-    return df.withColumn("late_payment_flag", late)
-
-
-def add_stale_workflow(df: DataFrame, snapshot: Column, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    age = F.datediff(snapshot, F.col("posting_date"))
-    return df.withColumns(
-        {
-            "blocked_over_30_days": flag((F.col("status") == "Blocked") & (age > settings.blocked_days)),
-            "in_review_over_15_days": flag((F.col("status") == "In Review") & (age > settings.review_days)),
-            "missed_discount_flag": F.col("discount_missed_calc"),
-        }
-    )
-
-
-def add_posting_month(df: DataFrame) -> DataFrame:
-    posted = F.col("posting_date")
-    return df.withColumns(
-        {
-            "posting_month_num": F.month(posted).cast("int"),
-            "posting_month_name": F.date_format(posted, "MMM"),
-            "posting_month_label": F.date_format(posted, "MMM yyyy"),
-        }
-    )
-
-
-def add_days_open(df: DataFrame, snapshot: Column) -> DataFrame:
-    owing = flag((F.col("outstanding_amount") > 0) & not_equal_null_safe(F.col("status"), "Voided"))
-    return df.withColumn(
-        "days_open_as_of_snapshot",
-        F.when(owing, F.datediff(snapshot, F.col("posting_date"))).cast("int"),
-    )
 
+def label_columns() -> dict:
+    """is_exception, issue_type (fixed priority), urgency_level, urgency_sort.
 
-def add_labels(df: DataFrame) -> DataFrame:
-    """is_exception, issue_type (by fixed priority), urgency_level and urgency_sort."""
+    Needs the row-level flags and duplicate_risk_flag as columns.
+    """
     status = F.col("status")
     exception = flag(status.isin(EXCEPTION_STATUSES))
     for name in (
@@ -245,21 +196,28 @@ def add_labels(df: DataFrame) -> DataFrame:
     ):
         exception = exception | F.col(name)
     issue = None
-    urgency = None
-    for flag_name, status_value, label, colour in ISSUE_PRIORITY:
+    for flag_name, status_value, label, _ in ISSUE_PRIORITY:
         cond = F.col(flag_name) if flag_name else flag(status == status_value)
         issue = F.when(cond, label) if issue is None else issue.when(cond, label)
+    urgency = None
     for colour in URGENCY_SORT:
         labels = [label for _, _, label, c in ISSUE_PRIORITY if c == colour]
-        cond = F.col("issue_type").isin(labels)
+        cond = issue.isin(labels)
         urgency = F.when(cond, colour) if urgency is None else urgency.when(cond, colour)
     sort = None
     for colour, rank in URGENCY_SORT.items():
-        cond = F.col("urgency_level") == colour
+        cond = urgency == colour
         sort = F.when(cond, rank) if sort is None else sort.when(cond, rank)
-    df = df.withColumns({"is_exception": exception, "issue_type": issue})
-    df = df.withColumn("urgency_level", urgency)
-    return df.withColumn("urgency_sort", sort.otherwise(NO_URGENCY_SORT).cast("int"))
+    return {
+        "is_exception": exception,
+        "issue_type": issue,
+        "urgency_level": urgency,
+        "urgency_sort": sort.otherwise(NO_URGENCY_SORT).cast("int"),
+    }
+
+
+def add_labels(df: DataFrame) -> DataFrame:
+    return df.withColumns(label_columns())
 
 
 def prepare_invoices(df: DataFrame, validate: bool = True) -> DataFrame:
@@ -279,22 +237,16 @@ def enrich_row_level(
 
     Adds all derived columns except duplicate_risk_flag, is_exception,
     issue_type, urgency_level and urgency_sort. ``snapshot`` may be a column
-    (for evaluating several snapshots at once); it defaults to the settings'.
+    (to evaluate several snapshots at once); it defaults to the settings'
+    snapshot date.
     """
     if parse_dates:
         df = prepare_invoices(df)
     snap = snapshot if snapshot is not None else snapshot_column(settings)
-    df = add_fx_conversion(df, settings)
-    df = add_days_to_pay(df)
-    df = add_outstanding_balance(df)
-    df = add_overdue_status(df, snap)
-    df = add_aging_bucket(df, settings)
-    df = add_discount_metrics(df, snap, settings)
-    df = add_po_match(df)
-    df = add_late_payment(df)
-    df = add_stale_workflow(df, snap, settings)
-    df = add_posting_month(df)
-    return add_days_open(df, snap)
+    for level in row_level_levels(settings, snap):
+        df = df.withColumns(level)
+    inputs = [c for c in df.columns if c not in ROW_LEVEL_COLUMNS]
+    return df.select(*inputs, *ROW_LEVEL_COLUMNS)
 
 
 def enrich(

@@ -22,23 +22,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread_input(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute a scan that has fewer splits than the cluster has cores.
+
+    A large table arrives in many files or row groups and is left alone; a
+    table stored as one row group would otherwise run every row-level rule
+    in a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, *spread_keys: str) -> DataFrame:
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_input(df, *spread_keys) if spread_keys else df
 
 
 def invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice extract rows: the 27 raw columns plus source_file, extracted_at."""
-    df = read_table(spark, tables_dir, "ap_invoices")
+    df = read_table(spark, tables_dir, "ap_invoices", "invoice_num")
     extra = [c for c in df.columns if c not in EXTRACT_COLUMNS]
     return df.select(*[c for c in EXTRACT_COLUMNS if c in df.columns], *extra)
 
 
 def payment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "payment_updates")
+    return read_table(spark, tables_dir, "payment_updates", "invoice_num")
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "export_lines")
+    return read_table(spark, tables_dir, "export_lines", "file_name", "line_no")
 
 
 def fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
