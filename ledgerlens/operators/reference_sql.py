@@ -35,6 +35,10 @@ ISSUE_TYPE_SQL = f"SELECT {_KEY}, issue_type FROM ap_data"
 URGENCY_SQL = f"SELECT {_KEY}, urgency_level, urgency_sort FROM ap_data"
 DAYS_OPEN_SQL = f"SELECT {_KEY}, days_open_as_of_snapshot FROM ap_data"
 ENRICHED_ROWS_SQL = "SELECT * FROM ap_data"
+RED_ALERTS_SQL = """
+SELECT invoice_num, source_file, vendor_num, issue_type, outstanding_amount_usd, days_open_as_of_snapshot
+FROM ap_data WHERE urgency_level = 'Red'
+"""
 ENRICHED_EXPORT_SQL = "SELECT * FROM ap_data ORDER BY posting_date NULLS LAST, invoice_num"
 
 DUPLICATE_RISK_PAIRS_SQL = """

@@ -148,8 +148,12 @@ def missing_columns(columns, required=REQUIRED_COLUMNS):
 
 
 def require_columns(df, required=REQUIRED_COLUMNS, what="input"):
-    """Fail before any job runs, naming every absent required column."""
-    missing = missing_columns(df.columns, required)
+    """Fail before any job runs, naming every absent required column.
+
+    Accepts a DataFrame or a schema (StructType).
+    """
+    columns = df.fieldNames() if isinstance(df, T.StructType) else df.columns
+    missing = missing_columns(columns, required)
     if missing:
         raise MissingColumnsError(missing, what)
     return df
