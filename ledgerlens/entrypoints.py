@@ -356,3 +356,17 @@ def approx_distinct_vendors_by_month(spark, tables_dir):
 def approx_top_vendors_by_spend(spark, tables_dir):
     return approximate.approx_top_vendors_by_spend(_row_level(spark, tables_dir))
 
+
+
+# ---- predictive views ---------------------------------------------------------------------
+
+def late_payment_model(spark, tables_dir):
+    from ledgerlens.plans import models
+
+    return models.late_payment_model(_row_level(spark, tables_dir))
+
+
+def days_to_pay_model(spark, tables_dir):
+    from ledgerlens.plans import models
+
+    return models.days_to_pay_model(_row_level(spark, tables_dir))
