@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 # Name under which enriched invoices are exposed to SQL.
 SQL_VIEW_NAME = "ap_data"
 
-EXPORT_ORDER = [F.col("posting_date").asc_nulls_last(), F.col("invoice_num").asc_nulls_last()]
+
+
+def export_order():
+    """Posting date ascending with NULLs last, then invoice number."""
+    return [F.col("posting_date").asc_nulls_last(), F.col("invoice_num").asc_nulls_last()]
 
 
 def write_enriched_export(enriched: DataFrame, path: str) -> None:
@@ -19,13 +23,13 @@ def write_enriched_export(enriched: DataFrame, path: str) -> None:
     min/max statistics on posting_date let date filters skip files. Any
     earlier export at ``path`` is replaced.
     """
-    enriched.orderBy(*EXPORT_ORDER).write.mode("overwrite").parquet(path)
+    enriched.orderBy(*export_order()).write.mode("overwrite").parquet(path)
 
 
 def read_enriched_export(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
     """Read an export back; with ``ordered`` the rows come in export order."""
     df = spark.read.parquet(path)
-    return df.orderBy(*EXPORT_ORDER) if ordered else df
+    return df.orderBy(*export_order()) if ordered else df
 
 
 def register_sql_view(enriched: DataFrame, name: str = SQL_VIEW_NAME) -> DataFrame:
