@@ -10,7 +10,12 @@ DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace exactly the partitions present in ``df``; leave the others."""
+    """Replace exactly the partitions present in ``df``; leave the others.
+
+    The rebalance hint lets adaptive execution gather each partition's rows
+    into few files, splitting only partitions that are too large for one.
+    """
+    df = df.hint("rebalance", *partition_cols)
     df.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_cols).parquet(path)
 
 

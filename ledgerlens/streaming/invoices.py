@@ -124,15 +124,31 @@ class InvoiceStreamJob:
             return
         # Predecessors within duplicate_days of a month's first rows lie in
         # the previous month, or two back when the previous one is short.
-        reads = set(targets)
+        # Of those look-back months only rows close enough to the bucket's
+        # earliest rewritten month are read.
+        earliest = {}
+        for bucket, month in targets:
+            if month is not None and bucket != NO_VENDOR_BUCKET:
+                earliest[bucket] = min(month, earliest.get(bucket, month))
+        lookback = set()
         for bucket, month in targets:
             if month is not None and bucket != NO_VENDOR_BUCKET:
                 before = _previous_month(month)
-                reads.update({(bucket, before), (bucket, _previous_month(before))})
+                lookback.update({(bucket, before), (bucket, _previous_month(before))})
+        lookback -= targets
+        window = self.settings.duplicate_days + 1
+        near = F.lit(False)
+        for bucket, month in earliest.items():
+            start_day = F.to_date(F.lit(f"{month}-01"))
+            near = near | (
+                (F.col("_bucket") == bucket)
+                & (parse_date(F.col("posting_date")) >= F.date_sub(start_day, window))
+            )
+        wanted = _partition_filter(targets) | (_partition_filter(lookback) & near)
 
         landed = (
             spark.read.parquet(self.landed)
-            .where(_partition_filter(reads) & (F.col("_batch") <= batch_id))
+            .where(wanted & (F.col("_batch") <= batch_id))
             .select(*EXTRACT_COLUMNS, "_bucket", "_month")
         )
         enriched = enrich(landed, self.settings).where(_partition_filter(targets))
