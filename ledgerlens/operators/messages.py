@@ -63,10 +63,14 @@ def mark_late_messages(
     updates: DataFrame,
     lateness_hours: int = LATENESS_LIMIT_HOURS,
     bucket: str = "minute",
+    prior_high_water=None,
 ) -> DataFrame:
     """Add ``too_late``: event_time is more than the limit before the newest
     event_time among messages received strictly earlier.
 
+    ``prior_high_water`` is the newest event time of messages received before
+    all of ``updates`` (for continuing from earlier micro-batches).
+
     The running maximum over arrival order is split in two: a per-bucket
     maximum (one row per arrival minute, a small table) with a prefix maximum
     over earlier buckets, and a window inside each bucket for earlier
@@ -88,6 +92,8 @@ def mark_late_messages(
     msgs = msgs.withColumn("_within_max", F.max("event_time").over(earlier_in_bucket))
     msgs = msgs.join(prefix, "_arrival_bucket", "left")
     high_water = F.greatest(F.col("_prior_max"), F.col("_within_max"))
+    if prior_high_water is not None:
+        high_water = F.greatest(high_water, F.lit(prior_high_water).cast("timestamp"))
     too_late = F.coalesce(
         F.col("event_time") < high_water - F.expr(f"INTERVAL {int(lateness_hours)} HOURS"),
         F.lit(False),

@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.sizing import broadcast_if_bounded
+
 # Posting date that splits history (before) from hold-out evaluation (after).
 HOLDOUT_START = dt.date(2025, 4, 1)
 # Statuses of invoices still waiting for payment.
@@ -71,10 +73,17 @@ def category_rates(train: DataFrame, target: str, prefix: str):
     return overall, tables
 
 
+# Bytes per row of a category-rate table (a category value and a double).
+RATE_ROW_BYTES = 256
+
+
 def _apply_rates(rows: DataFrame, overall: float, tables: dict, prefix: str) -> DataFrame:
+    """Join each category's rate; small rate tables are broadcast so rows with
+    a missing category value do not gather in one shuffle partition."""
     out = rows
     for feature, table in tables.items():
         name = f"{prefix}{feature}"
+        table = broadcast_if_bounded(table, table.count(), RATE_ROW_BYTES)
         out = out.join(table, feature, "left").withColumn(name, F.coalesce(F.col(name), F.lit(overall)))
     return out
 

@@ -109,3 +109,32 @@ def test_csv_stream_loads_each_file_once(spark, tmp_path):
     assert loaded.columns == expected.columns
     assert diff_multisets(spark_rows(loaded), spark_rows(expected)) == ([], [])
     assert [r["file_name"] for r in job.rejected_files().collect()] == ["b.csv"]
+
+
+def test_volume_stream_applies_lateness_per_message(spark, tmp_path):
+    from ledgerlens.operators.messages import update_volume_by_hour
+    from ledgerlens.streaming.volumes import UpdateVolumeJob
+
+    t = dt.datetime
+    # Made-up messages. In the second batch: one message more than 24 hours older than the newest
+    # event seen so far (dropped), one within the limit (counted), and a redelivery of update 1.
+    first = [
+        (1, "INV-1", t(2025, 6, 1, 10, 5), t(2025, 6, 1, 10, 6), "Paid", None, None, None, None, "u"),
+        (2, "INV-2", t(2025, 6, 3, 12, 0), t(2025, 6, 3, 12, 1), "Blocked", None, None, None, None, "u"),
+    ]
+    second = [
+        (3, "INV-3", t(2025, 6, 2, 11, 0), t(2025, 6, 3, 13, 0), "Open", None, None, None, None, "u"),
+        (4, "INV-4", t(2025, 6, 2, 12, 30), t(2025, 6, 3, 13, 5), "Open", None, None, None, None, "u"),
+        (1, "INV-1", t(2025, 6, 1, 10, 5), t(2025, 6, 1, 10, 6), "Paid", None, None, None, None, "u"),
+    ]
+    landing = str(tmp_path / "landing")
+    job = UpdateVolumeJob(spark, str(tmp_path / "state"))
+    _land(_messages(spark, first), landing, "chunk_0000")
+    job.run_available(read_message_stream(spark, f"{landing}/*", max_files_per_trigger=1))
+    assert [r["updates"] for r in job.emitted_windows().collect()] == [1]
+    _land(_messages(spark, second), landing, "chunk_0001")
+    job.run_available(read_message_stream(spark, f"{landing}/*", max_files_per_trigger=1))
+    streamed = spark_rows(job.all_windows())
+    batch = spark_rows(update_volume_by_hour(_messages(spark, first + second)))
+    assert streamed == batch
+    assert [(r[1], r[2]) for r in streamed] == [("Paid", 1), ("Open", 1), ("Blocked", 1)]
