@@ -21,8 +21,17 @@ from ledgerlens.functions.logic import flag
 
 # Tie-break order after posting_date for "the previous invoice of a vendor".
 PREDECESSOR_ORDER = ["invoice_num", "invoice_amount", "extracted_at", "source_file"]
-# Partitions that spread rows which cannot be flagged.
-UNKEYED_SALT_BUCKETS = 64
+# Least number of partitions that spread rows which cannot be flagged; the
+# session's shuffle partition count is used when larger.
+MIN_UNKEYED_SALT_BUCKETS = 64
+
+
+def _salt_buckets(df: DataFrame) -> int:
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(MIN_UNKEYED_SALT_BUCKETS, int(configured))
+    except ValueError:
+        return MIN_UNKEYED_SALT_BUCKETS
 
 
 def add_duplicate_risk(
@@ -42,7 +51,7 @@ def add_duplicate_risk(
     order = [c for c in PREDECESSOR_ORDER if c in columns]
     keyed = flag(F.col("vendor_num").isNotNull() & F.col("posting_date").isNotNull())
     salt = F.when(keyed, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(UNKEYED_SALT_BUCKETS)) + 1
+        F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(_salt_buckets(df))) + 1
     )
     rows = df.withColumn("_dr_salt", salt.cast("int"))
 

@@ -112,3 +112,31 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
 
 
 __all__ = ["prepare_invoices", "run_enrichment", "run_report_bundle", "read_manifest"]
+
+
+CURRENT_STATE = "current_state"
+MERGED_STATE = "merged_state"
+ORPHANS = "orphan_messages"
+
+
+def run_current_state(
+    spark: SparkSession, invoices: DataFrame, updates: DataFrame, out_dir: str
+) -> dict:
+    """Write the current-state table, the message-merged state and orphan messages.
+
+    The tables are keyed by invoice_num and computed from all rows read so far,
+    so a rerun over the same input (or after a stop) writes the same tables
+    and a rerun with added extract files or messages brings them up to date.
+    """
+    from ledgerlens.operators.current_state import (
+        invoice_current_state,
+        payment_update_merge,
+        payment_update_orphans,
+    )
+
+    paths = {name: f"{out_dir}/{name}" for name in (CURRENT_STATE, MERGED_STATE, ORPHANS)}
+    invoice_current_state(invoices).write.mode("overwrite").parquet(paths[CURRENT_STATE])
+    state = spark.read.parquet(paths[CURRENT_STATE])
+    payment_update_merge(state, updates).write.mode("overwrite").parquet(paths[MERGED_STATE])
+    payment_update_orphans(invoices, updates).write.mode("overwrite").parquet(paths[ORPHANS])
+    return paths

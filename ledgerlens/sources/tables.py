@@ -22,15 +22,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+# A scan with fewer splits than this (and than the cluster has cores) is
+# spread before the row-level rules run.
+SPREAD_BELOW_SPLITS = 32
+
+
 def spread_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute a scan that has fewer splits than the cluster has cores.
+    """Hash-distribute a scan that arrives in only a handful of splits.
 
-    A large table arrives in many files or row groups and is left alone; a
-    table stored as one row group would otherwise run every row-level rule
-    in a single task.
+    A table stored as one or a few row groups would otherwise run every
+    row-level rule in one or a few tasks. Large tables arrive in many files
+    and are left alone: shuffling them would cost more than it saves.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if df.rdd.getNumPartitions() >= min(parallelism, SPREAD_BELOW_SPLITS):
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 

@@ -51,3 +51,19 @@ def test_sql_view_keeps_booleans(spark):
     register_sql_view(enriched)
     via_sql = spark.sql("SELECT count(*) FROM ap_data WHERE is_overdue").first()[0]
     assert via_sql == enriched.where(F.col("is_overdue")).count()
+
+
+def test_current_state_job_is_repeatable(spark, tmp_path):
+    from ledgerlens.operators.current_state import invoice_current_state, payment_update_merge
+    from ledgerlens.plans.jobs import run_current_state
+    from tests.frames import diff_multisets, spark_rows
+
+    folder = data_dir("sf0.001")
+    invoices, updates = tables.invoices(spark, folder), tables.payment_updates(spark, folder)
+    out = str(tmp_path / "state")
+    run_current_state(spark, invoices, updates, out)
+    paths = run_current_state(spark, invoices, updates, out)
+    written = spark.read.parquet(paths["merged_state"])
+    expected = payment_update_merge(invoice_current_state(invoices), updates)
+    assert diff_multisets(spark_rows(written), spark_rows(expected)) == ([], [])
+    assert written.select("invoice_num").distinct().count() == written.count()
