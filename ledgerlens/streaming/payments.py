@@ -58,6 +58,7 @@ class PaymentMergeJob:
         self.base = f"{state_dir}/base"
         self.base_ready = f"{state_dir}/base_ready"
         self.changelog = f"{state_dir}/changelog"
+        self.compacted = f"{state_dir}/changelog_compacted"
         self.orphans = f"{state_dir}/orphans"
         self.merge_checkpoint = f"{state_dir}/checkpoints/merge"
         self.orphan_checkpoint = f"{state_dir}/checkpoints/orphans"
@@ -118,17 +119,51 @@ class PaymentMergeJob:
         for query in self.start(messages, available_now=True):
             run_to_completion(query)
 
+    def _latest_changes(self) -> DataFrame | None:
+        """Newest aggregate row per invoice: the newest compaction plus later batches."""
+        log = read_or_none(self.spark, self.changelog)
+        snapshot = read_or_none(self.spark, self.compacted)
+        upto = None
+        if snapshot is not None:
+            upto = snapshot.agg(F.max("upto")).first()[0]
+            snapshot = snapshot.where(F.col("upto") == upto).drop("upto")
+        if log is not None and upto is not None:
+            log = log.where(F.col("batch") > upto)
+        parts = [p for p in (snapshot, log) if p is not None]
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        fields = [c for c in rows.columns if c not in ("invoice_num", "batch")]
+        return (
+            rows.groupBy("invoice_num")
+            .agg(F.max_by(F.struct(*fields), F.col("batch")).alias("_r"))
+            .select("invoice_num", "_r.*")
+        )
+
+    def compact(self) -> None:
+        """Fold the changelog into one snapshot row per invoice.
+
+        Readers then read the snapshot plus only the batches after it, so the
+        cost of reading the current state stops growing with history. Batch
+        folders covered by a snapshot can be dropped by an operator.
+        """
+        log = read_or_none(self.spark, self.changelog)
+        if log is None:
+            return
+        upto = log.agg(F.max("batch")).first()[0]
+        latest = self._latest_changes()
+        latest.withColumn("batch", F.lit(upto)).write.mode("overwrite").parquet(
+            f"{self.compacted}/upto={upto}"
+        )
+
     def current_state(self) -> DataFrame:
         """One row per invoice: the starting state with its newest message fields."""
         base = self.spark.read.parquet(self.base)
-        log = read_or_none(self.spark, self.changelog)
-        if log is None:
+        latest = self._latest_changes()
+        if latest is None:
             return base.withColumn("last_update_id", F.lit(None).cast("bigint"))
-        latest = (
-            log.groupBy("invoice_num")
-            .agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("invoice_num", "batch")]), F.col("batch")).alias("_r"))
-            .select("invoice_num", "_r.*")
-        )
         return apply_field_updates(base, latest)
 
     def orphan_messages(self) -> DataFrame:

@@ -80,6 +80,7 @@ def test_payment_merge_stream_matches_batch(spark, tmp_path):
     job.prepare_base(invoices)
     _land(_messages(spark, rows[:3]), landing, "chunk_0000")
     job.run_available(read_message_stream(spark, f"{landing}/*", max_files_per_trigger=1))
+    job.compact()
     _land(_messages(spark, rows[3:]), landing, "chunk_0001")
     job.run_available(read_message_stream(spark, f"{landing}/*", max_files_per_trigger=1))
     streamed = job.current_state()
