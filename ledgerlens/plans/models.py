@@ -70,6 +70,7 @@ def category_rates(train: DataFrame, target: str, prefix: str):
                 f"{prefix}{feature}"
             ),
         ).persist()
+        tables[feature].count()
     return overall, tables
 
 
@@ -102,8 +103,13 @@ def late_payment_model(enriched: DataFrame, holdout_start: dt.date = HOLDOUT_STA
     """
     start = F.lit(holdout_start).cast("date")
     labelled = late_payment_training_rows(enriched)
-    train = labelled.where(F.col("posting_date") < start).withColumn(
-        "_label", F.col("late_payment_flag").cast("double")
+    # The training rows feed seven encodings and every optimiser pass: keep
+    # only the columns they use, materialised once.
+    train = (
+        labelled.where(F.col("posting_date") < start)
+        .select(*CATEGORY_FEATURES, "invoice_amount_usd", "posting_date",
+                F.col("late_payment_flag").cast("double").alias("_label"))
+        .persist()
     )
     holdout = labelled.where(F.col("posting_date") >= start).select(
         "*", F.lit(True).alias("is_holdout"), F.col("late_payment_flag").alias("actual_late")
@@ -123,10 +129,11 @@ def late_payment_model(enriched: DataFrame, holdout_start: dt.date = HOLDOUT_STA
     train_x = train_x.select("_features", "_label").persist()
     try:
         model = LogisticRegression(
-            featuresCol="_features", labelCol="_label", maxIter=25, regParam=0.01
+            featuresCol="_features", labelCol="_label", maxIter=25, regParam=0.01, tol=1e-4
         ).fit(train_x)
     finally:
         train_x.unpersist()
+        train.unpersist()
     score_x = assembler.transform(_apply_rates(_with_time_features(scored), overall, tables, prefix))
     probability = vector_to_array(F.col("probability")).getItem(1)
     return model.transform(score_x).select(
