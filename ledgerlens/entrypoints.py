@@ -370,3 +370,9 @@ def days_to_pay_model(spark, tables_dir):
     from ledgerlens.plans import models
 
     return models.days_to_pay_model(_row_level(spark, tables_dir))
+
+
+def cash_forecast_by_week(spark, tables_dir):
+    from ledgerlens.plans import models
+
+    return models.cash_forecast_by_week(_row_level(spark, tables_dir))

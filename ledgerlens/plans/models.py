@@ -191,3 +191,32 @@ def days_to_pay_model(enriched: DataFrame) -> DataFrame:
         F.date_add(F.col("posting_date"), F.round(forecast).cast("int")).alias("expected_payment_date"),
         vn.cast("bigint").alias("vendor_history_invoices"),
     )
+
+
+def cash_forecast_by_week(enriched: DataFrame) -> DataFrame:
+    """Expected cash out per week and currency from open balances.
+
+    Each open, non-voided invoice with a balance contributes its outstanding
+    amount (document currency and USD) to the week (Monday) of its expected
+    payment date from :func:`days_to_pay_model`; invoices without an expected
+    date are reported under a NULL week so totals still reconcile.
+    """
+    expected = days_to_pay_model(enriched).select(
+        "invoice_num", "source_file", "expected_payment_date"
+    )
+    owing = enriched.where(
+        F.col("status").isin(OPEN_STATUSES) & (F.col("outstanding_amount") > 0)
+    ).select("invoice_num", "source_file", "currency", "outstanding_amount", "outstanding_amount_usd")
+    # (invoice_num, source_file) can repeat for exact repeat loads; keep one
+    # forecast per key so repeats are not multiplied by the join.
+    expected = expected.dropDuplicates(["invoice_num", "source_file"])
+    joined = owing.join(expected, ["invoice_num", "source_file"], "left")
+    return (
+        joined.groupBy(F.date_trunc("week", F.col("expected_payment_date")).cast("date").alias("week_start"), "currency")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("outstanding_amount").cast("decimal(28,2)").alias("amount"),
+            F.sum("outstanding_amount_usd").cast("decimal(28,2)").alias("amount_usd"),
+        )
+        .orderBy(F.col("week_start").asc_nulls_last(), F.col("currency").asc_nulls_last())
+    )

@@ -35,3 +35,15 @@ def test_days_to_pay_forecast_beats_overall_mean(spark):
     assert errors["model"] < errors["baseline"]
     open_count = enriched.where(F.col("status").isin(OPEN_STATUSES)).count()
     assert days_to_pay_model(enriched).count() == open_count
+
+
+def test_cash_forecast_reconciles_with_open_balances(spark):
+    from ledgerlens.plans.models import cash_forecast_by_week
+
+    enriched = enrich_row_level(tables.invoices(spark, data_dir("sf0.01")))
+    weeks = cash_forecast_by_week(enriched)
+    owing = enriched.where(F.col("status").isin(OPEN_STATUSES) & (F.col("outstanding_amount") > 0))
+    expected = owing.agg(F.count(F.lit(1)), F.sum("outstanding_amount_usd")).first()
+    got = weeks.agg(F.sum("invoices"), F.sum("amount_usd")).first()
+    assert got[0] == expected[0] and got[1] == expected[1]
+    assert weeks.where(F.dayofweek("week_start") != 2).count() == 0
