@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,18 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured for this session."""
+    """The shared folder configured for this session.
+
+    Only a local-mode session (one machine, whose disk every task sees) may
+    run without one: it then gets a fresh temporary folder, recorded in the
+    session so later calls reuse it. A cluster session must name one.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise NoSharedFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach"
