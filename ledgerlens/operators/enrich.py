@@ -25,7 +25,6 @@ from ledgerlens.operators.duplicates import add_duplicate_risk
 from ledgerlens.schema import (
     DATE_COLUMNS,
     DERIVED_COLUMNS,
-    EXTRACT_COLUMNS,
     RATE,
     REQUIRED_COLUMNS,
     require_columns,
@@ -268,10 +267,6 @@ def enrich(
     return df.select(*base_columns, *DERIVED_COLUMNS, *extra)
 
 
-def enriched_columns(input_columns=EXTRACT_COLUMNS):
-    return list(input_columns) + DERIVED_COLUMNS
-
-
 def month_ends(first: dt.date, last: dt.date):
     """The month-end dates from first's month through last's month."""
     out = []

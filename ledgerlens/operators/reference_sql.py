@@ -2,7 +2,7 @@
 
 Each constant states what one query returns, independently of the Spark
 code, so tests can compare the two. Statements reading ``ap_data`` run over
-the reference enrichment (:func:`ledgerlens.sqlref.over_enriched`).
+the SQL statement of the enrichment (:func:`ledgerlens.sqlref.over_enriched`).
 """
 
 # Parse rule of a raw date text, as SQL over a column named {c}.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_SETTINGS, Settings
 from ledgerlens.operators.duplicates import duplicate_invoice_numbers
-from ledgerlens.operators.enrich import enrich, prepare_invoices
+from ledgerlens.operators.enrich import enrich
 from ledgerlens.operators.quality import unrecognized_currencies_for_rates
 from ledgerlens.plans.kpis import kpi_summary
 from ledgerlens.plans.reports import REPORT_TITLES, REPORTS
@@ -111,7 +111,7 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     )
 
 
-__all__ = ["prepare_invoices", "run_enrichment", "run_report_bundle", "read_manifest"]
+__all__ = ["run_enrichment", "run_report_bundle", "run_current_state", "read_manifest"]
 
 
 CURRENT_STATE = "current_state"

@@ -82,7 +82,6 @@ DATE_COLUMNS = [
     "discount_due_date",
 ]
 
-AMOUNT_COLUMNS = ["invoice_amount", "discount_amount", "amount_paid"]
 
 # The 30 columns the enrichment derives, in output order.
 DERIVED_COLUMNS = [

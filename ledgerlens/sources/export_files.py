@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import AMOUNT_COLUMNS, RAW_LAYOUT, REQUIRED_COLUMNS
+from ledgerlens.schema import RAW_LAYOUT, REQUIRED_COLUMNS
 from ledgerlens.sources.sizing import broadcast_if_bounded
 
 # Field texts that mean "missing" in export files.
@@ -110,7 +110,6 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "AMOUNT_COLUMNS",
     "csv_ingest",
     "file_headers",
     "parse_export_lines",

@@ -1,8 +1,8 @@
 """Helpers for the DuckDB reference SQL that tests state queries independently.
 
-The reference statements live beside the operators they describe (see the
+The SQL statements live beside the operators they describe (see the
 ``reference_sql`` modules). Statements over enriched invoices read a relation
-named ``ap_data``; :func:`over_enriched` binds it to the reference
+named ``ap_data``; :func:`over_enriched` binds it to the SQL statement of the
 enrichment of the raw ``ap_invoices`` table.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ENRICHED_FILE = Path(__file__).parent / "operators" / "enriched_invoices.sql"
-# Helper columns of the reference enrichment that are not part of the 59.
+# Helper columns of the SQL enrichment that are not part of the 59.
 _HELPER_COLUMNS = "dup_earlier_invoice, dup_earlier_source_file, dup_days_apart"
 
 

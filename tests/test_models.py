@@ -1,4 +1,4 @@
-"""Predictive views judged on held-out invoices."""
+"""Predictive views evaluated on held-out invoices."""
 
 from pyspark.sql import functions as F
 
