@@ -38,28 +38,8 @@ def distinct_messages(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
-def message_field_updates(state: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per invoice, the newest non-null value of each message field.
-
-    Only messages with event_time after the state row's extracted_at count;
-    ordering is (event_time, update_id). Returns invoice_num, ``_new_<field>``
-    per field and last_update_id.
-    """
-    order = F.struct("event_time", "update_id")
-    relevant = messages.join(
-        state.select("invoice_num", F.col("extracted_at").alias("_state_extracted_at")),
-        "invoice_num",
-    ).where(F.col("event_time") > F.col("_state_extracted_at"))
-    newest = [
-        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}")
-        for f in MESSAGE_FIELDS
-    ]
-    return relevant.groupBy("invoice_num").agg(
-        *newest, F.max_by(F.col("update_id"), order).alias("last_update_id")
-    )
-
-
 def apply_field_updates(state: DataFrame, field_updates: DataFrame) -> DataFrame:
+    """Apply per-invoice newest field values (``_new_<field>``, last_update_id)."""
     columns = list(state.columns)
     joined = state.join(field_updates, "invoice_num", "left")
     out = []
@@ -72,8 +52,38 @@ def apply_field_updates(state: DataFrame, field_updates: DataFrame) -> DataFrame
 
 
 def payment_update_merge(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert messages into the current state; unknown invoices are not inserted."""
-    return apply_field_updates(state, message_field_updates(state, distinct_messages(updates)))
+    """Upsert messages into the current state; unknown invoices are not inserted.
+
+    One pass: the state (one row per invoice, already partitioned by
+    invoice_num after its own aggregation) is left-joined to the messages on
+    invoice_num and aggregated on the same key, so neither side is shuffled
+    twice and the state is computed once.
+    """
+    columns = list(state.columns)
+    messages = distinct_messages(updates).select(
+        "invoice_num",
+        F.col("event_time").alias("_m_event_time"),
+        F.col("update_id").alias("_m_update_id"),
+        *[F.col(f).alias(f"_m_{f}") for f in MESSAGE_FIELDS],
+    )
+    joined = state.join(messages, "invoice_num", "left")
+    newer = F.col("_m_event_time") > F.col("extracted_at")
+    order = F.struct("_m_event_time", "_m_update_id")
+    merged = joined.groupBy("invoice_num").agg(
+        F.first(F.struct(*[c for c in columns if c != "invoice_num"])).alias("_state"),
+        *[
+            F.max_by(F.col(f"_m_{f}"), F.when(newer & F.col(f"_m_{f}").isNotNull(), order)).alias(f"_new_{f}")
+            for f in MESSAGE_FIELDS
+        ],
+        F.max_by(F.col("_m_update_id"), F.when(newer, order)).alias("last_update_id"),
+    )
+    out = []
+    for c in columns:
+        current = F.col("invoice_num") if c == "invoice_num" else F.col("_state").getField(c)
+        if c in MESSAGE_FIELDS:
+            current = F.coalesce(F.col(f"_new_{c}"), current).cast(state.schema[c].dataType)
+        out.append(current.alias(c))
+    return merged.select(*out, F.col("last_update_id").cast("bigint").alias("last_update_id"))
 
 
 def payment_update_orphans(invoices: DataFrame, updates: DataFrame) -> DataFrame:
