@@ -376,3 +376,7 @@ def cash_forecast_by_week(spark, tables_dir):
     from ledgerlens.plans import models
 
     return models.cash_forecast_by_week(_row_level(spark, tables_dir))
+
+
+def vendor_payment_terms_drift(spark, tables_dir):
+    return vendor_ops.vendor_payment_terms_drift(_invoices(spark, tables_dir))

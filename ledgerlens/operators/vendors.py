@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import money_sum, rounded_pct
@@ -125,3 +125,34 @@ def vendor_scorecard(enriched: DataFrame) -> DataFrame:
         "overdue_exposure_usd",
         "exceptions",
     )
+
+
+def vendor_payment_terms_drift(invoices: DataFrame) -> DataFrame:
+    """Invoices whose payment terms differ from their vendor's usual terms.
+
+    A vendor's usual terms are its most frequent non-null payment_terms
+    (ties go to the alphabetically first). Counting happens per (vendor,
+    terms) before anything is joined back, and the join back to invoices has
+    one row per vendor on its small side, so a dominant vendor's rows are
+    never gathered beyond what adaptive execution's skew handling splits.
+    """
+    usable = invoices.where(F.col("vendor_num").isNotNull() & F.col("payment_terms").isNotNull())
+    counts = usable.groupBy("vendor_num", "payment_terms").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (vendor, terms): rank within the vendor by frequency, then
+    # alphabetically, and keep the vendor's total for the usual terms' share.
+    per_vendor = Window.partitionBy("vendor_num")
+    ranked = (
+        counts.withColumn("_vendor_rows", F.sum("_n").over(per_vendor))
+        .withColumn("_rank", F.row_number().over(
+            per_vendor.orderBy(F.col("_n").desc(), F.col("payment_terms").asc())
+        ))
+        .where(F.col("_rank") == 1)
+    )
+    usual = ranked.select(
+        "vendor_num",
+        F.col("payment_terms").alias("usual_terms"),
+        rounded_pct(F.col("_n"), F.col("_vendor_rows"), 1).alias("usual_share_pct"),
+    )
+    return usable.join(usual, "vendor_num").where(F.col("payment_terms") != F.col("usual_terms")).select(
+        "invoice_num", "source_file", "vendor_num", "payment_terms", "usual_terms", "usual_share_pct"
+    )

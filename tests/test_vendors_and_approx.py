@@ -110,3 +110,42 @@ def test_heavy_hitters_bounds(spark):
             assert vendor not in reported
     for vendor, r in reported.items():
         assert abs(r["spend_usd_approx"] - totals[vendor]) <= 0.001 * grand
+
+
+def _brute_drift(rows):
+    from collections import Counter
+
+    by_vendor = defaultdict(Counter)
+    for r in rows:
+        if r["vendor_num"] is not None and r["payment_terms"] is not None:
+            by_vendor[r["vendor_num"]][r["payment_terms"]] += 1
+    usual = {v: sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[0][0] for v, c in by_vendor.items()}
+    return sorted(
+        (r["invoice_num"], r["source_file"], r["payment_terms"], usual[r["vendor_num"]])
+        for r in rows
+        if r["vendor_num"] is not None and r["payment_terms"] is not None
+        and r["payment_terms"] != usual[r["vendor_num"]]
+    )
+
+
+def test_payment_terms_drift_small(spark):
+    from ledgerlens.operators.vendors import vendor_payment_terms_drift
+
+    # Made-up vendors: V1 usually Net 30; V2 has a tie broken alphabetically; V3 has missing terms.
+    rows = [invoice(vendor_num="V1", payment_terms=t) for t in ["Net 30", "Net 30", "Net 30", "Net 45"]]
+    rows += [invoice(vendor_num="V2", payment_terms=t) for t in ["Net 60", "Net 15"]]
+    rows += [invoice(vendor_num="V3", payment_terms=None), invoice(vendor_num=None, payment_terms="Net 10")]
+    out = vendor_payment_terms_drift(frame(spark, rows)).collect()
+    got = sorted((r["invoice_num"], r["source_file"], r["payment_terms"], r["usual_terms"]) for r in out)
+    assert got == _brute_drift(rows)
+    assert {r["vendor_num"]: r["usual_share_pct"] for r in out} == {"V1": 75.0, "V2": 50.0}
+
+
+def test_payment_terms_drift_on_tables(spark):
+    from ledgerlens.operators.vendors import vendor_payment_terms_drift
+
+    df = tables.invoices(spark, data_dir("sf0.001"))
+    rows = [r.asDict() for r in df.select("invoice_num", "source_file", "vendor_num", "payment_terms").collect()]
+    out = vendor_payment_terms_drift(df).collect()
+    got = sorted((r["invoice_num"], r["source_file"], r["payment_terms"], r["usual_terms"]) for r in out)
+    assert got == _brute_drift(rows)
