@@ -89,16 +89,17 @@ def run_report_bundle(spark: SparkSession, enriched_path: str, bundle_dir: str)
     counts = []
     for name, report in REPORTS.items():
         path = f"{bundle_dir}/reports/{name}"
-        report(enriched).write.mode("overwrite").parquet(path)
+        # Kept while it is written, so the manifest's row count does not
+        # compute or read the report a second time.
+        result = report(enriched).persist()
+        try:
+            result.write.mode("overwrite").parquet(path)
+            counts.append((name, REPORT_TITLES[name], result.count()))
+        finally:
+            result.unpersist()
         paths[name] = path
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report"), F.lit(REPORT_TITLES[name]).alias("title"), "row_count"
-            )
-        )
-    manifest = counts[0]
-    for part in counts[1:]:
-        manifest = manifest.unionByName(part)
+    # Eight (name, title, count) values: the manifest itself, not report data.
+    manifest = spark.createDataFrame(counts, "report string, title string, row_count bigint")
     paths[MANIFEST] = f"{bundle_dir}/{MANIFEST}"
     manifest.coalesce(1).write.mode("overwrite").parquet(paths[MANIFEST])
     return paths
