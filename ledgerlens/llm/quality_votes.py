@@ -48,25 +48,25 @@ def text_metrics(text: Column) -> dict[str, Column]:
         "n_symbols": (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long"),
         "n_dup_lines": F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long"),
         "n_lines": F.size(lines),
+        "n_marked_words": F.regexp_count(text, F.lit(r"[#*$%&|<>](?=[\x20\x09-\x0D]|$)")),
         "n_stops": F.regexp_count(text, F.lit(r"[.!?](?=\s|$)")),
     }
 
 
-def _band(value: Column, good: Column, bad: Column) -> Column:
-    return F.when(bad, -1).when(good, 1).otherwise(0)
-
-
 def quality_votes() -> dict[str, Column]:
     """One column per rule over the metrics: 1 good, -1 bad, 0 no opinion."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     share = lambda name, of: F.col(name) / of
     symbols, repeats = share("n_symbols", words), share("n_repeat_words", words)
     dup_lines, length = share("n_dup_lines", F.greatest("n_lines", F.lit(1))), share("word_chars", words)
-    stops = share("n_stops", words)
+    stops, marked = share("n_stops", words), share("n_marked_words", words)
+    marks = share("n_symbols", F.greatest("word_chars", F.lit(1)))
     return {
         "long_enough": F.when(F.col("n_words") < 50, -1).when(F.col("n_words") >= 80, 1).otherwise(0),
         "few_symbols": F.when(symbols > 0.1, -1).when(symbols < 0.02, 1).otherwise(0),
-        "fresh_lines": F.when(dup_lines > 0.3, -1).when(dup_lines < 0.1, 1).otherwise(0),
+        "symbol_share": F.when(marks > 0.03, -1).when(marks < 0.005, 1).otherwise(0),
+        "plain_words": F.when(marked > 0.08, -1).when(marked < 0.02, 1).otherwise(0),
+        "fresh_lines": F.when(dup_lines > 0.5, -1).when(dup_lines < 0.1, 1).otherwise(0),
         "fresh_words": F.when(repeats > 0.3, -1).when(repeats < 0.15, 1).otherwise(0),
         "word_length": F.when((length < 3) | (length > 10), -1).when(length.between(3.5, 8), 1).otherwise(0),
         "sentences": F.when(stops < 0.005, -1).when(stops > 0.02, 1).otherwise(0),
