@@ -6,10 +6,12 @@ returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_copies, quality_votes, sharding, source_mixing, url_rules
+from ledgerlens.llm import bpe, exact_copies, quality_votes, sharding, source_mixing, toxicity, url_rules
 from ledgerlens.sources.tables import table_path
 
 SHARDS = 24
@@ -63,3 +65,35 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model fitted on the labelled ones."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    score = toxicity.fit_toxicity(docs, _read(spark, tables_dir, "labels", "doc_id", "toxic"))
+    scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+
+
+def tokenizer_spec(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file; the folder defaults to the one named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and checksum of each text's tokens, and checksum of the text they decode to."""
+    spec = tokenizer_spec(tokenizer_dir)
+    ids = docs.select("doc_id", bpe.token_ids(spec)("text").alias("ids"))
+    both = ids.select("doc_id", "ids", bpe.token_text(spec)("ids").alias("decoded"))
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and checksums of every document."""
+    return token_digests(_read(spark, tables_dir, "documents", "doc_id", "text"))
