@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_copies, quality_votes, sharding, source_mixing, toxicity, url_rules
+from ledgerlens.llm import bpe, exact_copies, quality_votes, sharding, shingle_join, source_mixing, toxicity, url_rules
 from ledgerlens.sources.tables import table_path
 
 SHARDS = 24
@@ -97,3 +97,9 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and checksums of every document."""
     return token_digests(_read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and group of linked documents of every document."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    return shingle_join.similar_sets(docs).select("doc_id", "n_shingles", "component_id")
