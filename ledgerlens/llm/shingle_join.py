@@ -54,13 +54,13 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles found in three or more of the texts at hand, with their number."""
+    """Shingles found in several of the texts at hand, with their number."""
 
     def count(sets: list[np.ndarray]) -> pa.RecordBatch:
         every = np.sort(np.concatenate(sets))
         cuts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, np.int64)
         times = np.diff(np.append(cuts, len(every)))
-        often = times > 2
+        often = times > 1
         return pa.RecordBatch.from_arrays([pa.array(every[cuts[often]].view(np.int64)), pa.array(times[often])], ["token", "texts"])
 
     held, size = [np.zeros(0, np.uint64)], 0
@@ -75,7 +75,7 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _set_features(frequent: np.ndarray, percent: int):
-    """A column function from text to its set's size, checksum, smallest hash and rarest shingles."""
+    """A column function from text to its set's size, checksum, smallest frequent hash and rarest shingles."""
     order = np.argsort(frequent)
     ordered = frequent[order]
 
@@ -86,10 +86,12 @@ def _set_features(frequent: np.ndarray, percent: int):
             n = len(tokens)
             sizes.append(n)
             marks.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-            least.append(int(tokens[:1].view(np.int64)[0]) if n else 0)
             needed = n - -(-percent * n // 100) + 1 if n else 0
             place = np.minimum(np.searchsorted(ordered, tokens), max(0, len(ordered) - 1))
             common = ordered[place] == tokens if len(ordered) else np.zeros(n, bool)
+            # Edits make shingles of their own; the frequent ones are what a text has in common with its likes.
+            key = tokens[common] if common.any() else tokens
+            least.append(int(key[:1].view(np.int64)[0]) if n else 0)
             first = tokens[~common][:needed]
             if len(first) < needed:
                 rest = np.argsort(-order[place[common]], kind="stable")[: needed - len(first)]
@@ -149,13 +151,19 @@ def _matches(percent: int):
     return link
 
 
-def _grouped(rows: DataFrame, *by: str) -> DataFrame:
-    """Add ``grp``: rows alike in ``by``, in random lots of about GROUP_SIZE."""
-    large = rows.groupBy(*by).count().where(F.col("count") > GROUP_SIZE)
-    large = keep(large.select(*by, F.ceil(F.col("count") / GROUP_SIZE).alias("lots")), "large-groups")
-    rows = rows.join(broadcast_if_bounded(large, large.count(), 64), list(by), "left")
-    lot = F.pmod(F.xxhash64("node"), F.coalesce("lots", F.lit(1)))
-    return rows.withColumn("grp", F.xxhash64(*by, lot)).drop("lots")
+def _in_lots(nodes: DataFrame) -> DataFrame:
+    """Add ``grp`` and ``lots``: nodes with the same smallest hash, in random lots of about GROUP_SIZE."""
+    sizes = nodes.groupBy("least").count().where("count > 1")
+    sizes = keep(sizes.select("least", F.ceil(F.col("count") / GROUP_SIZE).alias("lots")), "group-sizes")
+    nodes = nodes.join(broadcast_if_bounded(sizes, sizes.count(), 64), "least", "left")
+    # No lots: alone with its smallest hash.
+    return nodes.withColumn("grp", F.xxhash64("least", F.pmod(F.xxhash64("node"), F.coalesce("lots", F.lit(1)))))
+
+
+def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """(node, text) of some nodes."""
+    nodes = broadcast_if_bounded(nodes, nodes.count(), 64)
+    return rows.join(nodes, rows.key == nodes.node).select("node", "text").dropDuplicates(["node"])
 
 
 def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,22 +197,25 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     shared = keep(shared, "shared-shingles")
     posts = keep(posts.join(broadcast_if_bounded(shared, shared.count(), 64), "token").distinct(), "postings")
     nodes = keep(posts.select("node", "n", "least").distinct(), "contested-sets")
-    texts = rows.join(broadcast_if_bounded(nodes, nodes.count(), 96), rows.key == nodes.node)
-    texts = keep(texts.select("node", "n", "least", "text").dropDuplicates(["node"]), "contested-texts")
-
-    # Families inside groups of texts with the same smallest hash, then among the families' first members.
-    family = texts.select("node", F.col("node").alias("family"))
-    leaders = texts
-    for _ in range(3):
-        linked = _grouped(leaders, "least").select("grp", "node", "text").groupBy("grp").applyInArrow(_families(percent), "node long, family long")
-        linked = keep(linked, "families")
-        step = linked.select(F.col("node").alias("family"), F.col("family").alias("next"))
-        family = keep(family.join(step, "family").select("node", F.col("next").alias("family")), "family-steps")
-        leaders = leaders.join(linked.where("node = family").select("node"), "node", "left_semi")
+
+    # Link inside the groups. Where a smallest hash fills several, go on with one text for each family.
+    groups = keep(_in_lots(nodes), "groups")
+    texts = keep(_texts_of(groups.where("lots is not null").select("node"), rows), "grouped-texts")
+    family, leaders = groups.select("node", F.col("node").alias("family")), groups
+    while True:
+        members = leaders.where("lots is not null").select("grp", "node").join(texts, "node")
+        linked = keep(members.groupBy("grp").applyInArrow(_families(percent), "node long, family long"), "families")
+        step = linked.where("node != family").select(F.col("node").alias("family"), F.col("family").alias("next"))
+        merged = step.count()
+        family = family.join(broadcast_if_bounded(step, merged, 64), "family", "left")
+        family = keep(family.select("node", F.coalesce("next", "family").alias("family")), "family-steps")
+        leaders = leaders.where("lots > 1").select("node", "n", "least").join(linked.where("node = family").select("node"), "node")
+        leaders = keep(_in_lots(leaders), "leaders")
+        if not merged or leaders.where("lots is not null").isEmpty():
+            break
 
     # The token-group matrix over shingles that occur in several families.
-    groups = keep(_grouped(nodes.join(family, "node"), "family"), "groups")
-    posts = posts.select("token", "node").join(groups, "node")
+    posts = posts.select("token", "node").join(groups.select("node", "n", "grp").join(family, "node"), "node")
     counts = posts.groupBy("token", "family").count().groupBy("token")
     split = counts.agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("k")).where("k > 1")
     posts = keep(posts.join(split.select("token", F.col("main.family").alias("main")), "token"), "split-postings")
@@ -226,7 +237,8 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     asks = opened.join(lots, "grp").select("grp", F.pmod(F.xxhash64("node"), "lots").alias("lot"), "node", F.lit(True).alias("asks"))
     members = groups.select("grp", "node").join(lots, "grp")
     members = members.select("grp", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "node", F.lit(False).alias("asks"))
-    both = asks.unionByName(members).join(texts.select("node", "text"), "node")
+    both = keep(asks.unionByName(members), "comparisons")
+    both = both.join(_texts_of(both.select("node").distinct(), rows), "node")
     links = both.groupBy("grp", "lot").applyInArrow(_matches(percent), "a long, b long")
     edges = links.unionByName(family.where("node != family").select(F.col("node").alias("a"), F.col("family").alias("b")))
     linked = connected_components(edges)
