@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_copies, quality_votes, sharding, shingle_join, source_mixing, toxicity, url_rules
+from ledgerlens.llm import bpe, exact_copies, main_text, quality_votes, sharding, shingle_join, source_mixing, toxicity, url_rules
 from ledgerlens.sources.tables import table_path
 
 SHARDS = 24
@@ -103,3 +103,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and group of linked documents of every document."""
     docs = _read(spark, tables_dir, "documents", "doc_id", "text")
     return shingle_join.similar_sets(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _read(spark, tables_dir, "pages", "page_id", "url", "html")
+    texts = pages.select("page_id", "url", main_text.main_text()("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
