@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_copies, main_text, quality_votes, sharding, shingle_join, source_mixing, toxicity, url_rules
+from ledgerlens.llm import bpe, exact_copies, main_text, quality_votes, repeated_passages, sharding, shingle_join, source_mixing, toxicity, url_rules
 from ledgerlens.sources.tables import table_path
 
 SHARDS = 24
@@ -110,3 +110,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _read(spark, tables_dir, "pages", "page_id", "url", "html")
     texts = pages.select("page_id", "url", main_text.main_text()("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages of 100 bytes that occur earlier."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    cut = repeated_passages.remove_repeated_passages(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
