@@ -137,7 +137,7 @@ def enriched_export(spark, tables_dir):
 
 def report_bundle(spark, tables_dir):
     """Enrich, then write the eight reports and return the manifest."""
-    enrich_dir = job_dir(spark, "enrich_invoices", tables_dir)
+    enrich_dir = job_dir(spark, "report_bundle_input", tables_dir)
     paths = run_enrichment(spark, _invoices(spark, tables_dir), enrich_dir, DEFAULT_SETTINGS)
     bundle = run_report_bundle(spark, paths[ENRICHED], job_dir(spark, "report_bundle", tables_dir))
     return read_manifest(spark, bundle[MANIFEST])
@@ -369,13 +369,14 @@ def late_payment_model(spark, tables_dir):
 def days_to_pay_model(spark, tables_dir):
     from ledgerlens.plans import models
 
-    return models.days_to_pay_model(_row_level(spark, tables_dir))
+    return models.days_to_pay_model(_row_level(spark, tables_dir), DEFAULT_SETTINGS.snapshot_date)
 
 
 def cash_forecast_by_week(spark, tables_dir):
     from ledgerlens.plans import models
 
-    return models.cash_forecast_by_week(_row_level(spark, tables_dir))
+    merged = payment_update_merge(spark, tables_dir).drop("last_update_id")
+    return models.cash_forecast_by_week(enrich_row_level(merged, DEFAULT_SETTINGS), DEFAULT_SETTINGS.snapshot_date)
 
 
 def vendor_payment_terms_drift(spark, tables_dir):

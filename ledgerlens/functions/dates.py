@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm or HH:mm:ss.
 # The time of day must be a valid clock time; it is dropped after matching.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?\z"
 
 
 def parse_date(text: Column) -> Column:

@@ -128,17 +128,18 @@ def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
 
 
 def exact_repeat_rows(invoices: DataFrame) -> DataFrame:
-    """Row contents loaded more than once, with the number of copies.
+    """Rows loaded more than once, identical in every column, with the number of copies.
 
-    Extract rows that agree on (invoice_num, source_file) are identical in
-    every column (one file never holds two versions of an invoice), so the
-    grouping shuffles only those two keys and a count, not whole rows.
-    Re-extracts of an invoice come from another file and are not repeats.
+    Only rows whose invoice number and file repeat are compared in full.
     """
+    keys = ["invoice_num", "source_file"]
+    repeated = invoices.groupBy(*keys).count().where("count > 1").select(*keys)
     return (
-        invoices.groupBy("invoice_num", "source_file")
+        invoices.join(repeated, keys, "left_semi")
+        .groupBy(*invoices.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+        .select(*keys, "copies")
     )
 
 

@@ -37,7 +37,9 @@ def status_change_history(updates: DataFrame) -> DataFrame:
 
 def block_resolution_time(updates: DataFrame) -> DataFrame:
     """For each Blocked message, the first later message that leaves Blocked."""
-    later = _invoice_timeline().rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, so that each row's frame grows by one row and is not read anew.
+    newest_first = Window.partitionBy("invoice_num").orderBy(F.desc("event_time"), F.desc("update_id"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     resolving = F.when(
         F.col("status").isNotNull() & (F.col("status") != "Blocked"),
         F.struct(F.col("event_time").alias("at"), F.col("status").alias("status")),
@@ -47,7 +49,7 @@ def block_resolution_time(updates: DataFrame) -> DataFrame:
         "invoice_num",
         "event_time",
         "status",
-        F.first(resolving, ignorenulls=True).over(later).alias("_resolution"),
+        F.last(resolving, ignorenulls=True).over(later).alias("_resolution"),
     )
     return resolved.where(F.col("status") == "Blocked").select(
         "update_id",

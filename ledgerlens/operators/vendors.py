@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import money_sum, rounded_pct
+from ledgerlens.operators.components import connected_components
 from ledgerlens.schema import MONEY_SUM
 
 
@@ -33,55 +34,21 @@ def vendor_name_variants(invoices: DataFrame) -> DataFrame:
     return grouped.where((F.size("vendor_nums") >= 2) | (F.size("name_variants") >= 2))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage through the session's reliable checkpoint directory."""
-    return df.checkpoint(eager=True)
-
-
-def vendor_name_clusters(invoices: DataFrame, max_iterations: int = 200) -> DataFrame:
+def vendor_name_clusters(invoices: DataFrame) -> DataFrame:
     """Connected groups of vendor numbers linked through shared normalized names.
 
-    Minimum-label propagation over the bipartite graph vendor number <->
-    normalized name, with a pointer-jumping step per round. Each round is a
-    few joins and aggregations over the distinct edges; the loop stops when
-    no label changes. Labels are checkpointed each round so the plan does not
-    grow with the number of rounds.
+    Vendor numbers and names are the nodes of one graph. The leading digit
+    keeps the two apart and sorts numbers first, so that the smallest node of
+    a group is its smallest vendor number.
     """
-    edges = (
-        invoices.where(F.col("vendor_num").isNotNull() & F.col("vendor_name").isNotNull())
-        .select("vendor_num", normalized_name(F.col("vendor_name")).alias("name"))
-        .distinct()
-    )
-    edges = _checkpointed(edges)
-    nodes = invoices.where(F.col("vendor_num").isNotNull()).select("vendor_num").distinct()
-    labels = _checkpointed(nodes.select("vendor_num", F.col("vendor_num").alias("label")))
-    for _ in range(max_iterations):
-        by_name = edges.join(labels, "vendor_num").groupBy("name").agg(F.min("label").alias("label"))
-        candidate = edges.join(by_name, "name").groupBy("vendor_num").agg(F.min("label").alias("cand"))
-        stepped = labels.join(candidate, "vendor_num", "left").select(
-            "vendor_num", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: adopt the label of your label when it is smaller.
-        jump = stepped.select(F.col("vendor_num").alias("label"), F.col("label").alias("label_of_label"))
-        stepped = stepped.join(jump, "label", "left").select(
-            "vendor_num",
-            F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"),
-        )
-        stepped = _checkpointed(stepped)
-        changed = (
-            stepped.alias("n")
-            .join(labels.alias("o"), "vendor_num")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = stepped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "vendor_num", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
-    )
+    vendors = invoices.where(F.col("vendor_num").isNotNull())
+    number = F.concat(F.lit("0"), "vendor_num")
+    name = F.concat(F.lit("1"), normalized_name(F.col("vendor_name")))
+    edges = vendors.select(number.alias("a"), F.coalesce(name, number).alias("b")).distinct()
+    groups = connected_components(edges).where(F.col("node").startswith("0"))
+    groups = groups.select(F.substr("node", F.lit(2)).alias("vendor_num"), F.substr("component", F.lit(2)).alias("cluster_id"))
+    sizes = groups.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return groups.join(sizes, "cluster_id").select("vendor_num", "cluster_id", "cluster_size")
 
 
 def first_pass_by_vendor(enriched: DataFrame) -> DataFrame:

@@ -49,13 +49,9 @@ def run_enrichment(
     paths = {name: f"{out_dir}/{name}" for name in (ENRICHED, UNRECOGNIZED, KPIS)}
     unknown = unrecognized_currencies_for_rates(invoices, settings.fx_rates.keys())
     unknown.write.mode("overwrite").parquet(paths[UNRECOGNIZED])
-    # The findings table has one row per distinct unknown code; name a few.
-    sample = spark.read.parquet(paths[UNRECOGNIZED]).orderBy(F.col("row_count").desc()).limit(20).collect()
-    if sample:
-        log.warning(
-            "currencies without a reporting rate were converted at 1.0: %s",
-            [r["currency"] for r in sample],
-        )
+    # One row per distinct unknown code. Every code is named, however many there are.
+    for row in spark.read.parquet(paths[UNRECOGNIZED]).orderBy(F.col("row_count").desc(), "currency").toLocalIterator():
+        log.warning("currency without a reporting rate converted at 1.0: %r (%d rows)", row["currency"], row["row_count"])
     write_enriched_export(enrich(invoices, settings), paths[ENRICHED])
     enriched = spark.read.parquet(paths[ENRICHED])
     kpi_summary(enriched).write.mode("overwrite").parquet(paths[KPIS])

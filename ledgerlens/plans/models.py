@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.sizing import broadcast_if_bounded
@@ -155,64 +155,75 @@ def roc_auc(scores: DataFrame, label: str = "actual_late", score: str = "late_pr
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(rows)
 
 
-def days_to_pay_model(enriched: DataFrame) -> DataFrame:
+def days_to_pay_model(enriched: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected days to pay and payment date for each open invoice.
 
-    The forecast starts from the overall mean days to pay of paid invoices
-    and moves toward the mean of the invoice's expense type and then of its
-    vendor, each by how much history backs it (smoothed means). Open
-    invoices without a posting date get no expected date.
+    The forecast for a new invoice starts from the overall mean days to pay
+    and moves toward the mean of its expense type and then of its vendor, each
+    by how much history backs it (smoothed means). An invoice already open at
+    ``as_of`` has outlived the quick payments: to its age comes the time that
+    invoices paid later than that still took, scaled to its own forecast. No
+    payment is expected before ``as_of``. Open invoices without a posting date
+    get no expected date.
     """
+    return _with_forecast(enriched, as_of).select(
+        "invoice_num",
+        "source_file",
+        "vendor_num",
+        "status",
+        "posting_date",
+        "predicted_days_to_pay",
+        "expected_payment_date",
+        "vendor_history_invoices",
+    )
+
+
+def _with_forecast(enriched: DataFrame, as_of: dt.date) -> DataFrame:
+    """The open invoices, all their columns, with the forecast."""
     history = enriched.where((F.col("status") == "Paid") & F.col("days_to_pay").isNotNull())
     overall = history.agg(F.avg("days_to_pay")).scalar()
 
-    def smoothed(key: str, prior):
-        stats = history.groupBy(key).agg(F.sum("days_to_pay").alias("_s"), F.count(F.lit(1)).alias("_n"))
-        return stats, (F.col("_s") + F.lit(SMOOTHING) * prior) / (F.col("_n") + F.lit(SMOOTHING))
-
-    by_type, type_mean = smoothed("expense_type", overall)
+    by_type = history.groupBy("expense_type").agg(F.sum("days_to_pay").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    type_mean = (F.col("_s") + F.lit(SMOOTHING) * overall) / (F.col("_n") + F.lit(SMOOTHING))
     by_type = by_type.select("expense_type", type_mean.alias("_type_days"))
     open_rows = enriched.where(F.col("status").isin(OPEN_STATUSES)).join(by_type, "expense_type", "left")
     open_rows = open_rows.withColumn("_type_days", F.coalesce(F.col("_type_days"), overall))
-    vendor_stats = history.groupBy("vendor_num").agg(
-        F.sum("days_to_pay").alias("_vs"), F.count(F.lit(1)).alias("_vn")
-    )
+    vendor_stats = history.groupBy("vendor_num").agg(F.sum("days_to_pay").alias("_vs"), F.count(F.lit(1)).alias("_vn"))
     joined = open_rows.join(vendor_stats, "vendor_num", "left")
-    vn = F.coalesce(F.col("_vn"), F.lit(0))
-    vs = F.coalesce(F.col("_vs"), F.lit(0))
-    forecast = (vs + F.lit(SMOOTHING) * F.col("_type_days")) / (vn + F.lit(SMOOTHING))
-    return joined.select(
-        "invoice_num",
-        "source_file",
-        "vendor_num",
-        "status",
-        "posting_date",
-        F.round(forecast, 1).alias("predicted_days_to_pay"),
-        F.date_add(F.col("posting_date"), F.round(forecast).cast("int")).alias("expected_payment_date"),
-        vn.cast("bigint").alias("vendor_history_invoices"),
+    vn, vs = F.coalesce(F.col("_vn"), F.lit(0)), F.coalesce(F.col("_vs"), F.lit(0))
+    fresh = (vs + F.lit(SMOOTHING) * F.col("_type_days")) / (vn + F.lit(SMOOTHING))
+
+    # One row per number of days: the mean further wait of invoices paid later than that.
+    per_day = history.groupBy(F.col("days_to_pay").cast("int").alias("_age")).agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.orderBy(F.desc("_age")).rowsBetween(Window.unboundedPreceding, -1)
+    waits = per_day.where("_age >= 0").select(
+        "_age", (F.sum(F.col("_age") * F.col("_n")).over(later) / F.sum("_n").over(later) - F.col("_age")).alias("_wait")
+    )
+    waits = waits.agg(F.map_from_entries(F.collect_list(F.struct("_age", "_wait"))).alias("waits")).scalar()
+    age = F.greatest(F.datediff(F.lit(as_of), "posting_date"), F.lit(0))
+    wait = F.coalesce(F.try_element_at(waits, age), F.lit(1.0))
+    forecast = F.when(age > 0, age + wait * fresh / F.greatest(overall, F.lit(1.0))).otherwise(fresh)
+    expected = F.greatest(F.date_add("posting_date", F.round(forecast).cast("int")), F.lit(as_of))
+    return joined.withColumns(
+        {
+            "predicted_days_to_pay": F.round(forecast, 1),
+            "expected_payment_date": F.when(F.col("posting_date").isNotNull(), expected),
+            "vendor_history_invoices": vn.cast("bigint"),
+        }
     )
 
 
-def cash_forecast_by_week(enriched: DataFrame) -> DataFrame:
+def cash_forecast_by_week(current: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected cash out per week and currency from open balances.
 
-    Each open, non-voided invoice with a balance contributes its outstanding
-    amount (document currency and USD) to the week (Monday) of its expected
-    payment date from :func:`days_to_pay_model`; invoices without an expected
-    date are reported under a NULL week so totals still reconcile.
+    Takes the enriched current state, one row per invoice. Each open invoice
+    with a balance counts in the week (Monday) of its expected payment date,
+    which never lies before ``as_of``; invoices without an expected date stand
+    under a NULL week, so that totals reconcile.
     """
-    expected = days_to_pay_model(enriched).select(
-        "invoice_num", "source_file", "expected_payment_date"
-    )
-    owing = enriched.where(
-        F.col("status").isin(OPEN_STATUSES) & (F.col("outstanding_amount") > 0)
-    ).select("invoice_num", "source_file", "currency", "outstanding_amount", "outstanding_amount_usd")
-    # (invoice_num, source_file) can repeat for exact repeat loads; keep one
-    # forecast per key so repeats are not multiplied by the join.
-    expected = expected.dropDuplicates(["invoice_num", "source_file"])
-    joined = owing.join(expected, ["invoice_num", "source_file"], "left")
+    owing = _with_forecast(current, as_of).where(F.col("outstanding_amount") > 0)
     return (
-        joined.groupBy(F.date_trunc("week", F.col("expected_payment_date")).cast("date").alias("week_start"), "currency")
+        owing.groupBy(F.date_trunc("week", F.col("expected_payment_date")).cast("date").alias("week_start"), "currency")
         .agg(
             F.count(F.lit(1)).alias("invoices"),
             F.sum("outstanding_amount").cast("decimal(28,2)").alias("amount"),

@@ -1,5 +1,7 @@
 """Predictive views evaluated on held-out invoices."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.enrich import enrich_row_level
@@ -26,7 +28,7 @@ def test_days_to_pay_forecast_beats_overall_mean(spark):
     # Score the held-out paid invoices as if they were still open.
     as_open = holdout.withColumn("status", F.lit("Open"))
     model_input = history.unionByName(as_open)
-    forecast = days_to_pay_model(model_input).join(
+    forecast = days_to_pay_model(model_input, HOLDOUT_START).join(
         holdout.select("invoice_num", "source_file", F.col("days_to_pay").alias("actual")),
         ["invoice_num", "source_file"])
     overall = history.where((F.col("status") == "Paid")).agg(F.avg("days_to_pay")).first()[0]
@@ -34,16 +36,26 @@ def test_days_to_pay_forecast_beats_overall_mean(spark):
                           F.avg(F.abs(F.lit(overall) - F.col("actual"))).alias("baseline")).first()
     assert errors["model"] < errors["baseline"]
     open_count = enriched.where(F.col("status").isin(OPEN_STATUSES)).count()
-    assert days_to_pay_model(enriched).count() == open_count
+    assert days_to_pay_model(enriched, HOLDOUT_START).count() == open_count
 
 
-def test_cash_forecast_reconciles_with_open_balances(spark):
-    from ledgerlens.plans.models import cash_forecast_by_week
+def test_cash_forecast_reconciles_with_the_merged_state(spark):
+    from ledgerlens import entrypoints as ep
 
-    enriched = enrich_row_level(tables.invoices(spark, data_dir("sf0.01")))
-    weeks = cash_forecast_by_week(enriched)
-    owing = enriched.where(F.col("status").isin(OPEN_STATUSES) & (F.col("outstanding_amount") > 0))
-    expected = owing.agg(F.count(F.lit(1)), F.sum("outstanding_amount_usd")).first()
-    got = weeks.agg(F.sum("invoices"), F.sum("amount_usd")).first()
-    assert got[0] == expected[0] and got[1] == expected[1]
+    folder = data_dir("sf0.001")
+    merged = enrich_row_level(ep.payment_update_merge(spark, folder).drop("last_update_id"))
+    owing = merged.where(F.col("status").isin(OPEN_STATUSES) & (F.col("outstanding_amount") > 0))
+    weeks = ep.cash_forecast_by_week(spark, folder).persist()
+    assert weeks.agg(F.sum("invoices"), F.sum("amount_usd")).first()[:] == owing.agg(F.count("*"), F.sum("outstanding_amount_usd")).first()[:]
+    assert weeks.where("week_start < date'2025-06-30'").count() == 0
     assert weeks.where(F.dayofweek("week_start") != 2).count() == 0
+
+
+def test_old_open_invoices_are_forecast_from_their_age(spark):
+    rows = [(f"P{d}", "Paid", "2025-01-01", d) for d in (10, 20, 30, 90)] + [("A", "Open", "2025-06-30", None), ("B", "Open", "2025-05-31", None)]
+    df = spark.createDataFrame([(n, "f", "v", s, "t", p, d) for n, s, p, d in rows], "invoice_num string, source_file string, "
+                               "vendor_num string, status string, expense_type string, posting_date string, days_to_pay int")
+    df = df.withColumn("posting_date", F.col("posting_date").cast("date"))
+    got = {r.invoice_num: r.predicted_days_to_pay for r in days_to_pay_model(df, dt.date(2025, 6, 30)).collect()}
+    # New: the mean of all. Open for 30 days: of those paid later than that, one took 60 days more.
+    assert got == {"A": 37.5, "B": 90.0}
