@@ -19,8 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
-# Words whose tokens a worker remembers; beyond, it starts anew.
-REMEMBERED_WORDS = 500_000
+# After so many new words a worker forgets those it has not met since the last such moment.
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> list[str]:
@@ -42,12 +42,14 @@ class WordPairEncoder:
         self.merges = {}
         for rank, (a, b) in enumerate(model["merges"]):
             self.merges.setdefault((self.ids[a], self.ids[b]), (rank, self.ids[a + b]))
+        self.pairs = {rank: (a, b, merged) for (a, b), (rank, merged) in self.merges.items()}
         self.added = {t["content"]: [t["id"]] for t in spec["added_tokens"]}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self.find_words = regex.compile(pattern).findall
         self.letters = _byte_letters()
         self.known: dict[str, list[int]] = dict(self.added)
+        self.older: dict[str, list[int]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words of a text after normalisation; added tokens in it stay whole."""
@@ -72,40 +74,46 @@ class WordPairEncoder:
             symbols += [self.ids[x] for x in letters]
             symbols.append(-1)  # keeps neighbouring words apart
         follow, ahead = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        merges, places, active = self.merges, {}, []
-
-        def note(left: int, right: int) -> int | None:
-            found = merges.get((symbols[left], symbols[right]))
-            if found is None:
-                return None
-            if found[0] not in places:
-                places[found[0]] = []
-                heapq.heappush(active, found[0])
-            places[found[0]].append(left)
-            return found[0]
-
-        for at in range(len(symbols) - 1):
-            note(at, at + 1)
+        merges, places = self.merges.get, {}
+        for at, found in enumerate(map(merges, zip(symbols, symbols[1:]))):
+            if found is not None:
+                if found[0] in places:
+                    places[found[0]].append(at)
+                else:
+                    places[found[0]] = [at]
+        active = list(places)
+        heapq.heapify(active)
+
+        def note(rank: int, at: int) -> None:
+            if rank in places:
+                places[rank].append(at)
+            else:
+                places[rank] = [at]
+                heapq.heappush(active, rank)
+
         while active:
             rank = heapq.heappop(active)
             here = sorted(places.pop(rank))
+            left, right, merged = self.pairs[rank]
             for k, at in enumerate(here):
-                right = follow[at]
-                found = merges.get((symbols[at], symbols[right])) if right < len(symbols) else None
-                if found is None or found[0] != rank:
+                second = follow[at]
+                if symbols[at] != left or symbols[second] != right:
                     continue  # an earlier merge took one of the two
-                symbols[at], symbols[right] = found[1], -2
-                follow[at] = follow[right]
-                ahead[follow[at]] = at
-                new = [note(at, follow[at])]
-                if ahead[at] >= 0:
-                    new.append(note(ahead[at], at))
-                if any(r is not None and r < rank for r in new):
+                after, before = follow[second], ahead[at]
+                symbols[at], symbols[second] = merged, -2
+                follow[at], ahead[after] = after, at
+                lower = False
+                found = merges((merged, symbols[after]))
+                if found is not None:
+                    note(found[0], at)
+                    lower = found[0] < rank
+                found = merges((symbols[before], merged)) if before >= 0 else None
+                if found is not None:
+                    note(found[0], before)
+                    lower = lower or found[0] < rank
+                if lower:  # a lower rank goes first, also before the rest of this one
                     for later in here[k + 1 :]:
-                        if rank not in places:
-                            places[rank] = []
-                            heapq.heappush(active, rank)
-                        places[rank].append(later)
+                        note(rank, later)
                     break
         for word, at in zip(words, first):
             tokens = []
@@ -118,8 +126,11 @@ class WordPairEncoder:
         """The words of each text, all of them known afterwards."""
         split = [self.words(t or "") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = dict(self.added)
-        self.learn({*chain.from_iterable(split)} - self.known.keys())
+            self.known, self.older = dict(self.added), self.known
+        new = {*chain.from_iterable(split)} - self.known.keys()
+        met = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in met)
+        self.learn(new - met)
         return split
 
 
