@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import functions as F
 
 # After so many new words a worker forgets those it has not met since the last such moment.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 80_000
 
 
 def _byte_letters() -> list[str]:
