@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, exact_copies, shingle_join, source_mixing, toxicity
 from ledgerlens.llm.jobs import tokenizer_spec
-from ledgerlens.llm.scratch import keep
+from ledgerlens.llm.scratch import keep, share_package
 from ledgerlens.sources.tables import table_path
 
 
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
+    share_package(spark)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, exact_copies, main_text, quality_votes, repeated_passages, sharding, shingle_join, source_mixing, toxicity, url_rules
+from ledgerlens.llm.scratch import share_package
 from ledgerlens.sources.tables import table_path
 
 SHARDS = 24
@@ -26,6 +27,7 @@ URL_RULES = [
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
