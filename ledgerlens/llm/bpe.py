@@ -1,9 +1,9 @@
 """Byte-pair encoding of whole texts, merging all words of a batch together.
 
-The words not met before are laid out in one row of symbols. An index holds,
-for every pair that has a merge rank, all positions where it stands. Ranks are
-applied from the lowest up; each merge touches only the lists of the pairs
-next to it, so no word is scanned again.
+The different words are laid out in one row of symbols. An index holds, for
+every pair that has a merge rank, all positions where it stands. Ranks are
+applied from the lowest up, each at all its positions at once; a merge touches
+only the lists of the pairs next to it, so no word is scanned again.
 """
 
 from __future__ import annotations
@@ -11,16 +11,21 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import functions as F
 
-# After so many new words a worker forgets those it has not met since the last such moment.
-REMEMBERED_WORDS = 80_000
+from ledgerlens.llm.word_hashes import distinct
+
+# Texts are encoded together until they hold this many different pieces between blanks.
+PIECES_TOGETHER = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -30,26 +35,41 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def _runs(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordPairEncoder:
     """Encodes and decodes by a tokenizer file with word-end marks."""
 
     def __init__(self, spec: str):
         spec = json.loads(spec)
         model = spec["model"]
-        self.ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.end = model["end_of_word_suffix"]
-        self.merges = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            self.merges.setdefault((self.ids[a], self.ids[b]), (rank, self.ids[a + b]))
-        self.pairs = {rank: (a, b, merged) for (a, b), (rank, merged) in self.merges.items()}
-        self.added = {t["content"]: [t["id"]] for t in spec["added_tokens"]}
+        ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.gap = max(ids.values()) + 1  # a symbol between words, in no pair
+        tokens = [""] * self.gap
+        for token, i in ids.items():
+            tokens[i] = token
+        self.tokens = pa.array(tokens, pa.large_string())
+        letters, end = _byte_letters(), model["end_of_word_suffix"]
+        self.inner = np.array([ids[x] for x in letters])
+        self.final = np.array([ids[x + end] for x in letters])
+        self.pairs = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
+        left, right, merged = self.pairs.T
+        keys = left * (self.gap + 1) + right
+        self.ranks = np.argsort(keys)
+        self.keys = keys[self.ranks]
+        # A token that can arise in two ways may have merges that go before the later one.
+        lowest = np.full(self.gap, len(keys))
+        np.minimum.at(lowest, left, np.arange(len(keys)))
+        np.minimum.at(lowest, right, np.arange(len(keys)))
+        self.early = lowest[merged] < np.arange(len(keys))
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self.find_words = regex.compile(pattern).findall
-        self.letters = _byte_letters()
-        self.known: dict[str, list[int]] = dict(self.added)
-        self.older: dict[str, list[int]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words of a text after normalisation; added tokens in it stay whole."""
@@ -63,75 +83,122 @@ class WordPairEncoder:
                 found += self.find_words("".join(map(str.lower, piece)) if "Σ" in piece else piece.lower())
         return found
 
-    def learn(self, words) -> None:
-        """Tokenize words together and remember the result."""
-        words = list(words)
-        symbols, first = [], []
-        for word in words:
-            first.append(len(symbols))
-            letters = [self.letters[b] for b in word.encode()]
-            letters[-1] += self.end
-            symbols += [self.ids[x] for x in letters]
-            symbols.append(-1)  # keeps neighbouring words apart
-        follow, ahead = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        merges, places = self.merges.get, {}
-        for at, found in enumerate(map(merges, zip(symbols, symbols[1:]))):
-            if found is not None:
-                if found[0] in places:
-                    places[found[0]].append(at)
-                else:
-                    places[found[0]] = [at]
-        active = list(places)
-        heapq.heapify(active)
-
-        def note(rank: int, at: int) -> None:
-            if rank in places:
-                places[rank].append(at)
-            else:
-                places[rank] = [at]
-                heapq.heappush(active, rank)
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair, -1 where it has none."""
+        key = left * (self.gap + 1) + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], -1)
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words in a row, and how many each word has."""
+        plain = [" " if w in self.added else w for w in words]
+        data = np.frombuffer("".join(plain).encode(), np.uint8)
+        sizes = np.fromiter((len(w.encode()) for w in plain), np.int64, len(words))
+        gaps = np.cumsum(sizes + 1)  # one before the first word and one after each
+        symbols = np.full(len(data) + len(words) + 1, self.gap, np.int64)
+        symbols[_runs(sizes, gaps - sizes)] = self.inner[data]
+        symbols[gaps - 1] = self.final[data[np.cumsum(sizes) - 1]]
+        for k, w in enumerate(words):
+            if w in self.added:
+                symbols[gaps[k] - 1] = self.added[w]
+        follow, ahead = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+
+        # The index: per rank the positions of its pair, first those of the letters.
+        found = self.rank(symbols[:-1], symbols[1:])
+        order = np.argsort(found, kind="stable")[np.count_nonzero(found < 0) :]
+        ranks, first = np.unique(found[order], return_index=True)
+        places = defaultdict(list, zip(ranks.tolist(), ([part] for part in np.split(order, first[1:]))))
+        new: dict[int, list[int]] = defaultdict(list)
+        active = ranks.tolist()  # ascending, so a heap
 
         while active:
             rank = heapq.heappop(active)
-            here = sorted(places.pop(rank))
-            left, right, merged = self.pairs[rank]
-            for k, at in enumerate(here):
-                second = follow[at]
-                if symbols[at] != left or symbols[second] != right:
-                    continue  # an earlier merge took one of the two
-                after, before = follow[second], ahead[at]
-                symbols[at], symbols[second] = merged, -2
-                follow[at], ahead[after] = after, at
-                lower = False
-                found = merges((merged, symbols[after]))
-                if found is not None:
-                    note(found[0], at)
-                    lower = found[0] < rank
-                found = merges((symbols[before], merged)) if before >= 0 else None
-                if found is not None:
-                    note(found[0], before)
-                    lower = lower or found[0] < rank
-                if lower:  # a lower rank goes first, also before the rest of this one
-                    for later in here[k + 1 :]:
-                        note(rank, later)
-                    break
-        for word, at in zip(words, first):
-            tokens = []
-            while symbols[at] != -1:
-                tokens.append(symbols[at])
-                at = follow[at]
-            self.known[word] = tokens
-
-    def encode(self, texts: list[str | None]) -> list[list[str]]:
-        """The words of each text, all of them known afterwards."""
-        split = [self.words(t or "") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = dict(self.added), self.known
-        new = {*chain.from_iterable(split)} - self.known.keys()
-        met = new & self.older.keys()
-        self.known.update((word, self.older[word]) for word in met)
-        self.learn(new - met)
-        return split
+            here = distinct(np.concatenate([*places.pop(rank, ()), np.array(new.pop(rank, ()), np.int64)]))
+            left, right, merged = self.pairs[rank].tolist()
+            # An earlier merge may have taken one of the two.
+            here = here[(symbols[here] == left) & (symbols[follow[here]] == right)]
+            if left == right and len(here) > 1:  # of overlapping pairs, every other one from the left
+                linked = np.append(False, follow[here[:-1]] == here[1:])
+                at = np.arange(len(here))
+                here = here[(at - np.maximum.accumulate(np.where(linked, 0, at))) % 2 == 0]
+            if self.early[rank] and len(here) > 1:
+                here, later = self.until_lower(rank, merged, here, symbols, follow, ahead, gaps)
+                if len(later):
+                    places[rank].append(later)
+                    heapq.heappush(active, rank)
+            if not len(here):
+                continue
+            second = follow[here]
+            after = follow[second]
+            symbols[here], symbols[second] = merged, -1
+            follow[here], ahead[after] = after, here
+            at = np.concatenate([here, ahead[here]])
+            pair = self.rank(symbols[at], symbols[follow[at]])
+            known = pair >= 0
+            for k, place in zip(pair[known].tolist(), at[known].tolist()):
+                if k not in new:
+                    if k not in places:
+                        heapq.heappush(active, k)
+                new[k].append(place)
+        left = symbols >= 0
+        tokens = symbols[left & (symbols != self.gap)]
+        ends = np.cumsum(left)[gaps]
+        return tokens, np.diff(ends, prepend=1) - 1
+
+    def until_lower(self, rank, merged, here, symbols, follow, ahead, gaps) -> tuple[np.ndarray, np.ndarray]:
+        """Split positions: those to merge now, and those in a word where a merge before them makes a pair of lower rank."""
+        before, after = symbols[ahead[here]], follow[follow[here]]
+        before[1:][after[:-1] == here[1:]] = merged
+        same = np.full(len(here), merged)
+        made = np.stack([self.rank(before, same), self.rank(same, symbols[after])])
+        lower = ((made >= 0) & (made < rank)).any(0)
+        if not lower.any():
+            return here, here[:0]
+        word = np.searchsorted(gaps, here)
+        seen = np.cumsum(lower) - lower  # in earlier positions
+        start = np.searchsorted(word, word)
+        wait = seen > seen[start]
+        return here[~wait], here[wait]
+
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all pieces of text in a row, and how many each piece has."""
+        numbers, word, sizes = defaultdict(count().__next__), [], []
+        for piece in pieces:
+            words = self.words(piece)
+            word += map(numbers.__getitem__, words)
+            sizes.append(len(words))
+        tokens, length = self.merge(list(numbers))
+        word = np.array(word, np.int64)
+        before = np.append(0, np.cumsum(length[word]))
+        return tokens[_runs(length[word], (np.cumsum(length) - length)[word])], np.diff(before[np.append(0, np.cumsum(sizes, dtype=np.int64))])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(tokens in a row, how many each text has) of consecutive texts. Null counts as empty.
+
+        No word reaches across a blank, so each different piece between blanks is read once.
+        """
+        numbers, found = defaultdict(count().__next__), []
+
+        def tokens() -> tuple[np.ndarray, np.ndarray]:
+            ids, sizes = self.pieces(list(numbers))
+            starts = np.cumsum(sizes) - sizes
+            each = [ids[_runs(sizes[p], starts[p])] for p in found]
+            return np.concatenate([*each, ids[:0]]), np.array([len(x) for x in each], np.int64)
+
+        for text in texts:
+            pieces = (text.as_py() or "").replace("\n", " ").split(" ")
+            found.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+            if len(numbers) > PIECES_TOGETHER:
+                yield tokens()
+                numbers, found = defaultdict(count().__next__), []
+        yield tokens()
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each row joined by blanks."""
+        tokens = self.tokens.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.cumsum(np.append(0, sizes)), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), pa.scalar(" ", pa.large_string()))
 
 
 @lru_cache(maxsize=2)
@@ -139,23 +206,14 @@ def _encoder(spec: str) -> WordPairEncoder:
     return WordPairEncoder(spec)
 
 
-def _slices(values: pa.Array, rows: int = 512):
-    for at in range(0, len(values), rows):
-        yield values.slice(at, rows).to_pylist()
-
-
 def token_ids(spec: str):
     """A column function from text to token ids, by the text of a tokenizer file. Null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, values, sizes = _encoder(spec), [np.zeros(0, np.int32)], [0]
-        for part in _slices(texts):
-            for words in encoder.encode(part):
-                ids = np.fromiter(chain.from_iterable(map(encoder.known.__getitem__, words)), np.int32)
-                values.append(ids)
-                sizes.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(values)))
+        parts = [(ids.astype(np.int32), sizes) for ids, sizes in _encoder(spec).encode(texts)]
+        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts])))
 
     return encode
 
@@ -165,7 +223,6 @@ def token_text(spec: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = _encoder(spec).tokens
-        return pa.array([" ".join(map(tokens.__getitem__, row or ())) for part in _slices(ids) for row in part], pa.string())
+        return _encoder(spec).decode(ids).cast(pa.string())
 
     return decode

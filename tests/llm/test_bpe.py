@@ -1,5 +1,6 @@
-import os
+import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -35,8 +36,14 @@ def test_same_as_library(spark):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.characters(max_codepoint=0x2FFF, exclude_categories=["Cs", "Cn"]), max_size=40))
 def test_same_as_library_on_any_text(text):
-    words = OWN.encode([text])[0]
-    assert [i for w in words for i in OWN.known[w]] == library(text)[0]
+    assert [i for ids, _ in OWN.encode(pa.array([text])) for i in ids] == library(text)[0]
+
+
+def test_long_texts_of_few_letters():
+    rng = random.Random(4)
+    for letters in ("a", "ab", "-", "the", "ha!", "in"):
+        text = "".join(rng.choices(letters, k=5000))
+        assert next(OWN.encode(pa.array([text])))[0].tolist() == library(text)[0]
 
 
 def test_empty_table(spark):
