@@ -215,6 +215,10 @@ def block_resolution_time(spark, tables_dir):
     return message_ops.block_resolution_time(tables.payment_updates(spark, tables_dir))
 
 
+def blocked_reason_aging(spark, tables_dir):
+    return message_ops.blocked_reason_aging(tables.payment_updates(spark, tables_dir))
+
+
 def update_volume_by_hour(spark, tables_dir):
     return message_ops.update_volume_by_hour(tables.payment_updates(spark, tables_dir))
 

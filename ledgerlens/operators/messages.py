@@ -61,6 +61,40 @@ def block_resolution_time(updates: DataFrame) -> DataFrame:
     )
 
 
+def blocked_reason_aging(updates: DataFrame) -> DataFrame:
+    """How long invoices stay blocked for payment, per block code.
+
+    A block is a run of an invoice's consecutive Blocked messages with one
+    code; null is a code of its own. It lasts until the invoice's next message
+    with a status, or, still open, until the newest message of all.
+    """
+    msgs = distinct_messages(updates)
+    newest = msgs.agg(F.max("event_time")).scalar()
+    blocked = F.col("status") == "Blocked"
+    state = F.struct(blocked.alias("blocked"), F.when(blocked, F.col("payment_block")).alias("code"))
+    told = msgs.where(F.col("status").isNotNull()).withColumn("_state", state)
+    changes = told.withColumn("_before", F.lag("_state").over(_invoice_timeline()))
+    changes = changes.where(~F.col("_state").eqNullSafe(F.col("_before")))
+    changes = changes.withColumn("_until", F.lead("event_time").over(_invoice_timeline()))
+    micros = F.unix_micros(F.coalesce("_until", newest)) - F.unix_micros("event_time")
+    ended = F.col("_until").isNotNull()
+    hour = F.lit(MICROS_PER_HOUR)
+    return (
+        changes.where(blocked)
+        .withColumns({"_micros": micros, "_ended": ended})
+        .groupBy("payment_block")
+        .agg(
+            F.count("*").alias("blocks"),
+            F.count_if(~F.col("_ended")).alias("open_blocks"),
+            (F.sum("_micros") / hour).alias("total_hours"),
+            (F.sum("_micros") / hour / F.count("*")).alias("avg_hours"),
+            (F.max("_micros") / hour).alias("longest_hours"),
+            (F.sum(F.when(F.col("_ended"), F.col("_micros"))) / hour / F.nullif(F.count_if("_ended"), F.lit(0))).alias("avg_hours_ended"),
+        )
+        .orderBy(F.desc("avg_hours"), F.col("payment_block").asc_nulls_last())
+    )
+
+
 def mark_late_messages(
     updates: DataFrame,
     lateness_hours: int = LATENESS_LIMIT_HOURS,

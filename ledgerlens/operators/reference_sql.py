@@ -161,6 +161,32 @@ FROM msgs b LEFT JOIN resolutions r ON r.update_id = b.update_id
 WHERE b.status = 'Blocked'
 """
 
+BLOCKED_REASON_AGING_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (update_id) * FROM payment_updates),
+told AS (
+    SELECT *, row_number() OVER w AS n, lead(event_time) OVER w AS next_time
+    FROM msgs WHERE status IS NOT NULL
+    WINDOW w AS (PARTITION BY invoice_num ORDER BY event_time, update_id)
+),
+runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY invoice_num, payment_block ORDER BY n) AS run
+    FROM told WHERE status = 'Blocked'
+),
+blocks AS (
+    SELECT payment_block, min(event_time) AS began,
+           CASE WHEN bool_and(next_time IS NOT NULL) THEN max(next_time) END AS ended
+    FROM runs GROUP BY invoice_num, payment_block, run
+),
+timed AS (
+    SELECT *, epoch_us(coalesce(ended, (SELECT max(event_time) FROM msgs))) - epoch_us(began) AS us FROM blocks
+)
+SELECT payment_block, count(*) AS blocks, count(*) FILTER (ended IS NULL) AS open_blocks,
+       sum(us) / 3600000000.0 AS total_hours, sum(us) / 3600000000.0 / count(*) AS avg_hours,
+       max(us) / 3600000000.0 AS longest_hours,
+       sum(us) FILTER (ended IS NOT NULL) / 3600000000.0 / count(ended) AS avg_hours_ended
+FROM timed GROUP BY payment_block ORDER BY avg_hours DESC, payment_block NULLS LAST
+"""
+
 UPDATE_VOLUME_BY_HOUR_SQL = """
 WITH msgs AS (SELECT DISTINCT ON (update_id) * FROM payment_updates),
 marked AS (

@@ -51,6 +51,7 @@ CASES = {
     "current_state_kpi_summary": (ep.current_state_kpi_summary, over_enriched(plan_sql.KPI_SUMMARY_SQL, source=MERGED_ROWS)),
     "status_change_history": (ep.status_change_history, op_sql.STATUS_CHANGE_HISTORY_SQL),
     "block_resolution_time": (ep.block_resolution_time, op_sql.BLOCK_RESOLUTION_TIME_SQL),
+    "blocked_reason_aging": (ep.blocked_reason_aging, op_sql.BLOCKED_REASON_AGING_SQL),
     "update_volume_by_hour": (ep.update_volume_by_hour, op_sql.UPDATE_VOLUME_BY_HOUR_SQL),
     "late_payment_frequency": (ep.late_payment_frequency, over_enriched(plan_sql.LATE_PAYMENT_FREQUENCY_SQL)),
     "days_to_pay_by_expense": (ep.days_to_pay_by_expense, over_enriched(plan_sql.DAYS_TO_PAY_BY_EXPENSE_SQL)),
