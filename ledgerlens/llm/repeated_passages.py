@@ -85,12 +85,20 @@ def _excerpts_of(length: int, with_bytes: bool):
 
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in sorted order, and each one's place in it, by doubling the length compared."""
-    rank, width = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
+    # As many symbols as fit in one number are compared at once to begin with.
+    bits = int(rank.max() + 1).bit_length()
+    width = 62 // bits
+    several = np.zeros_like(rank)
+    for k in range(width):
+        several <<= bits
+        several[: len(rank) - k] += rank[k:] + 1
+    rank = np.unique(several, return_inverse=True)[1].astype(np.int64)
     while True:
         after = np.zeros_like(rank)
         after[:-width] = rank[width:] + 1
         both = rank * (len(rank) + 1) + after
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
         step = np.concatenate([[0], np.cumsum(both[order[1:]] != both[order[:-1]])])
         rank[order] = step
         if step[-1] == len(rank) - 1:
@@ -115,7 +123,7 @@ def shared_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
         at = np.repeat(low - np.concatenate([[0], np.cumsum(wide)[:-1]]), wide) + np.arange(wide.sum())
         interval = np.repeat(np.arange(len(low)), wide)
         # In one interval, the suffixes preceded by one symbol stay side by side one step back.
-        turn = np.lexsort((step_back[at], interval))
+        turn = np.argsort(interval * size + step_back[at])
         at, interval = at[turn], interval[turn]
         new = np.ones(len(at) + 1, bool)
         new[1:-1] = (interval[1:] != interval[:-1]) | (before[at[1:]] != before[at[:-1]])
