@@ -107,36 +107,30 @@ def mark_late_messages(
     ``prior_high_water`` is the newest event time of messages received before
     all of ``updates`` (for continuing from earlier micro-batches).
 
-    The running maximum over arrival order is split in two: a per-bucket
+    Messages are first reduced to one row per arrival time, so a bulk delivery
+    is one row. The running maximum over these is split in two: a per-bucket
     maximum (one row per arrival minute, a small table) with a prefix maximum
     over earlier buckets, and a window inside each bucket for earlier
     arrivals of the same minute. No step orders all messages in one task.
     """
-    msgs = distinct_messages(updates).withColumn(
-        "_arrival_bucket", F.date_trunc(bucket, F.col("received_at"))
-    )
-    per_bucket = msgs.groupBy("_arrival_bucket").agg(F.max("event_time").alias("_bucket_max"))
-    earlier_buckets = Window.orderBy("_arrival_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        "_arrival_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_prior_max")
-    )
-    earlier_in_bucket = (
-        Window.partitionBy("_arrival_bucket")
-        .orderBy(F.unix_micros(F.col("received_at")))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    msgs = msgs.withColumn("_within_max", F.max("event_time").over(earlier_in_bucket))
-    msgs = msgs.join(prefix, "_arrival_bucket", "left")
-    high_water = F.greatest(F.col("_prior_max"), F.col("_within_max"))
+    msgs = distinct_messages(updates)
+    arrivals = msgs.groupBy("received_at").agg(F.max("event_time").alias("_newest"))
+    arrivals = arrivals.withColumn("_bucket", F.date_trunc(bucket, F.col("received_at")))
+    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = arrivals.groupBy("_bucket").agg(F.max("_newest").alias("_bucket_max"))
+    prefix = prefix.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_prior_max"))
+    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = arrivals.withColumn("_within_max", F.max("_newest").over(earlier_in_bucket)).join(prefix, "_bucket")
+    arrivals = arrivals.select("received_at", F.greatest("_prior_max", "_within_max").alias("_high_water"))
+    msgs = msgs.join(arrivals, "received_at", "left").select(*msgs.columns, "_high_water")
+    high_water = F.col("_high_water")
     if prior_high_water is not None:
         high_water = F.greatest(high_water, F.lit(prior_high_water).cast("timestamp"))
     too_late = F.coalesce(
         F.col("event_time") < high_water - F.expr(f"INTERVAL {int(lateness_hours)} HOURS"),
         F.lit(False),
     )
-    return msgs.withColumn("too_late", too_late).drop(
-        "_arrival_bucket", "_prior_max", "_within_max"
-    )
+    return msgs.withColumn("too_late", too_late).drop("_high_water")
 
 
 def update_volume_by_hour(updates: DataFrame, lateness_hours: int = LATENESS_LIMIT_HOURS) -> DataFrame:
