@@ -5,10 +5,12 @@ shingles occur in which group. How many of a document's shingles a group holds
 bounds its similarity to every member, so only groups that could hold a match
 are opened and compared text by text.
 
-Three things keep this small without losing a link. Two sets this similar must
+Four things keep this small without losing a link. Two sets this similar must
 share one of their rarest shingles, so only those are indexed, a quarter of
 all. Documents already linked inside groups count as one family, and only
-shingles that occur in several families matter. Copies enter once.
+shingles that occur in several families matter. Copies enter once. Every set
+has a row of parity bits; how many differ bounds the overlap of two sets, so
+texts are fetched only where that bound allows a match.
 """
 
 from __future__ import annotations
@@ -74,18 +76,25 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield count(held)
 
 
+def _parity(tokens: np.ndarray) -> bytes:
+    """Two to four bits for each shingle; a bit tells whether an odd number of shingles fell on it."""
+    width = 1 << max(3, (2 * len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes()
+
+
 def _set_features(frequent: np.ndarray, percent: int):
-    """A column function from text to its set's size, checksum, smallest frequent hash and rarest shingles."""
+    """A column function from text to its set's size, checksum, parity bits, smallest frequent hash and rarest shingles."""
     order = np.argsort(frequent)
     ordered = frequent[order]
 
-    @F.arrow_udf("struct<n: long, mark: binary, least: long, rare: array<long>>")
+    @F.arrow_udf("struct<n: long, mark: binary, bits: binary, least: long, rare: array<long>>")
     def features(texts: pa.Array) -> pa.Array:
-        sizes, marks, least, rare = [], [], [], []
+        sizes, marks, bits, least, rare = [], [], [], [], []
         for tokens in shingle_sets(texts):
             n = len(tokens)
             sizes.append(n)
             marks.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
+            bits.append(_parity(tokens))
             needed = n - -(-percent * n // 100) + 1 if n else 0
             place = np.minimum(np.searchsorted(ordered, tokens), max(0, len(ordered) - 1))
             common = ordered[place] == tokens if len(ordered) else np.zeros(n, bool)
@@ -99,13 +108,48 @@ def _set_features(frequent: np.ndarray, percent: int):
             rare.append(first.view(np.int64))
         ends = np.cumsum([0, *map(len, rare)])
         rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(least, pa.int64()), rare], ["n", "mark", "least", "rare"]
-        )
+        columns = [pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(bits, pa.binary()), pa.array(least, pa.int64()), rare]
+        return pa.StructArray.from_arrays(columns, ["n", "mark", "bits", "least", "rare"])
 
     return features
 
 
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Parity bits as a shorter row would hold them."""
+    return np.bitwise_xor.reduce(bits.reshape(*bits.shape[:-1], -1, width), axis=-2)
+
+
+def _hopeful(percent: int, mutual: bool):
+    """Per group: the rows whose parity bits allow a match with a row of the other side, or with any other if ``mutual``."""
+
+    def check(table: pa.Table) -> pa.Table:
+        sizes, asks = table["n"].to_numpy(), table["asks"].to_numpy()
+        bits = [np.frombuffer(b, np.uint8) for b in table["bits"].to_pylist()]
+        widths = np.array([len(b) for b in bits])
+        every = np.arange(len(bits))
+        queries, members = (every, every) if mutual else (every[asks], every[~asks])
+        alike = [members[widths[members] == w] for w in np.unique(widths[members])]
+        alike = [(m, np.stack([bits[i] for i in m])) for m in alike]
+        stay = np.zeros(len(bits), bool)
+        for q in queries:
+            for m, rows in alike:
+                size = sizes[m]
+                if not (100 * np.minimum(size, sizes[q]) >= percent * np.maximum(size, sizes[q])).any():
+                    continue
+                width = min(widths[q], rows.shape[1])
+                differ = np.bitwise_count(_folded(rows, width) ^ _folded(bits[q], width)).sum(axis=1, dtype=np.int64)
+                both = (sizes[q] + size - differ) // 2
+                near = m[(100 * both >= percent * (sizes[q] + size - both)) & (m != q)]
+                stay[near] = True
+                stay[q] |= len(near) > 0
+        return table.filter(pa.array(stay)).select(["grp", "lot", "node", "asks"])
+
+    return check
+
+
+_COMPARED = "grp long, lot long, node long, asks boolean"
+
+
 def _links(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
     """For each query, which members are similar enough."""
     sizes = np.array([len(m) for m in members])
@@ -196,22 +240,30 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     shared = posts.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("token")
     shared = keep(shared, "shared-shingles")
     posts = keep(posts.join(broadcast_if_bounded(shared, shared.count(), 64), "token").distinct(), "postings")
-    nodes = keep(posts.select("node", "n", "least").distinct(), "contested-sets")
+    nodes = first.select(F.col("key").alias("node"), "n", "least", "bits")
+    nodes = keep(nodes.join(posts.select("node").distinct(), "node", "left_semi").distinct(), "contested-sets")
 
     # Link inside the groups. Where a smallest hash fills several, go on with one text for each family.
     groups = keep(_in_lots(nodes), "groups")
-    texts = keep(_texts_of(groups.where("lots is not null").select("node"), rows), "grouped-texts")
-    family, leaders = groups.select("node", F.col("node").alias("family")), groups
+    family, leaders, texts = groups.select("node", F.col("node").alias("family")), groups, None
     while True:
-        members = leaders.where("lots is not null").select("grp", "node").join(texts, "node")
+        inside = leaders.where("lots is not null").select("grp", F.lit(0).cast("long").alias("lot"), "node", F.lit(True).alias("asks"), "n", "bits")
+        inside = keep(inside.groupBy("grp").applyInArrow(_hopeful(percent, True), _COMPARED), "hopeful-sets")
+        if texts is None:
+            again = leaders.where("lots > 1").select("node")
+            texts = keep(_texts_of(inside.select("node").union(again).distinct(), rows), "grouped-texts")
+        members = texts.join(broadcast_if_bounded(inside.select("grp", "node"), inside.count(), 64), "node")
         linked = keep(members.groupBy("grp").applyInArrow(_families(percent), "node long, family long"), "families")
-        step = linked.where("node != family").select(F.col("node").alias("family"), F.col("family").alias("next"))
+        step = keep(linked.where("node != family").select(F.col("node").alias("family"), F.col("family").alias("next")), "merged-families")
         merged = step.count()
-        family = family.join(broadcast_if_bounded(step, merged, 64), "family", "left")
+        step = broadcast_if_bounded(step, merged, 64)
+        family = family.join(step, "family", "left")
         family = keep(family.select("node", F.coalesce("next", "family").alias("family")), "family-steps")
-        leaders = leaders.where("lots > 1").select("node", "n", "least").join(linked.where("node = family").select("node"), "node")
+        if not merged:
+            break
+        leaders = leaders.where("lots > 1").select("node", "n", "least", "bits").join(step, F.col("node") == F.col("family"), "left_anti")
         leaders = keep(_in_lots(leaders), "leaders")
-        if not merged or leaders.where("lots is not null").isEmpty():
+        if leaders.where("lots is not null").isEmpty():
             break
 
     # The token-group matrix over shingles that occur in several families.
@@ -237,8 +289,10 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     asks = opened.join(lots, "grp").select("grp", F.pmod(F.xxhash64("node"), "lots").alias("lot"), "node", F.lit(True).alias("asks"))
     members = groups.select("grp", "node").join(lots, "grp")
     members = members.select("grp", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "node", F.lit(False).alias("asks"))
-    both = keep(asks.unionByName(members), "comparisons")
-    both = both.join(_texts_of(both.select("node").distinct(), rows), "node")
+    both = asks.unionByName(members).join(nodes.select("node", "n", "bits"), "node")
+    both = keep(both.groupBy("grp", "lot").applyInArrow(_hopeful(percent, False), _COMPARED), "comparisons")
+    texts = _texts_of(both.select("node").distinct(), rows)
+    both = texts.join(broadcast_if_bounded(both, both.count(), 64), "node")
     links = both.groupBy("grp", "lot").applyInArrow(_matches(percent), "a long, b long")
     edges = links.unionByName(family.where("node != family").select(F.col("node").alias("a"), F.col("family").alias("b")))
     linked = connected_components(edges)
