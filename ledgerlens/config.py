@@ -44,3 +44,20 @@ class Settings:
 
 
 DEFAULT_SETTINGS = Settings()
+
+
+def session_settings(spark) -> Settings:
+    """The defaults, with what the session sets.
+
+    ``spark.ledgerlens.snapshotDate`` is an ISO date; ``spark.ledgerlens.fxRates``
+    lists all rates to USD, as in ``USD=1,EUR=1.08``.
+    """
+    settings = DEFAULT_SETTINGS
+    day = spark.conf.get("spark.ledgerlens.snapshotDate", None)
+    if day:
+        settings = settings.with_snapshot(dt.date.fromisoformat(day))
+    rates = spark.conf.get("spark.ledgerlens.fxRates", None)
+    if rates:
+        pairs = (pair.split("=") for pair in rates.split(","))
+        settings = replace(settings, fx_rates={code.strip(): Decimal(rate) for code, rate in pairs})
+    return settings

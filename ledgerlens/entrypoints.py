@@ -3,14 +3,15 @@
 Every function takes a SparkSession and the folder holding the tables
 (``ap_invoices``, ``payment_updates``, ``export_lines``, ``fx_rates``) and
 returns a DataFrame. Jobs that write (enrichment, export, bundle) write under
-the session's shared folder and return what they read back.
+the session's shared folder and return what they read back. The snapshot date and
+exchange rates come from the session, see :func:`ledgerlens.config.session_settings`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.config import DEFAULT_SETTINGS
+from ledgerlens.config import session_settings
 from ledgerlens.operators import current_state as state_ops
 from ledgerlens.operators import duplicates as dup_ops
 from ledgerlens.operators import messages as message_ops
@@ -31,11 +32,11 @@ def _invoices(spark, tables_dir) -> DataFrame:
 
 
 def _row_level(spark, tables_dir) -> DataFrame:
-    return enrich_row_level(_invoices(spark, tables_dir), DEFAULT_SETTINGS)
+    return enrich_row_level(_invoices(spark, tables_dir), session_settings(spark))
 
 
 def _enriched(spark, tables_dir) -> DataFrame:
-    return enrich(_invoices(spark, tables_dir), DEFAULT_SETTINGS)
+    return enrich(_invoices(spark, tables_dir), session_settings(spark))
 
 
 def _project(df: DataFrame, *columns) -> DataFrame:
@@ -124,7 +125,7 @@ def urgency(spark, tables_dir):
 def enrich_invoices(spark, tables_dir):
     """Run the enrichment job and return the enriched table it wrote."""
     out_dir = job_dir(spark, "enrich_invoices", tables_dir)
-    paths = run_enrichment(spark, _invoices(spark, tables_dir), out_dir, DEFAULT_SETTINGS)
+    paths = run_enrichment(spark, _invoices(spark, tables_dir), out_dir, session_settings(spark))
     return read_enriched_export(spark, paths[ENRICHED])
 
 
@@ -138,7 +139,7 @@ def enriched_export(spark, tables_dir):
 def report_bundle(spark, tables_dir):
     """Enrich, then write the eight reports and return the manifest."""
     enrich_dir = job_dir(spark, "report_bundle_input", tables_dir)
-    paths = run_enrichment(spark, _invoices(spark, tables_dir), enrich_dir, DEFAULT_SETTINGS)
+    paths = run_enrichment(spark, _invoices(spark, tables_dir), enrich_dir, session_settings(spark))
     bundle = run_report_bundle(spark, paths[ENRICHED], job_dir(spark, "report_bundle", tables_dir))
     return read_manifest(spark, bundle[MANIFEST])
 
@@ -148,6 +149,11 @@ def sql_view(spark, tables_dir):
     return spark.sql("SELECT * FROM ap_data")
 
 
+def load_csv_files(spark, csv_dir):
+    """Invoice rows from the CSV export files in a folder, ready to be written as ``ap_invoices``."""
+    return export_files.load_csv_files(spark, csv_dir)
+
+
 def csv_ingest(spark, tables_dir):
     return export_files.csv_ingest(tables.export_lines(spark, tables_dir))
 
@@ -179,7 +185,7 @@ def date_parse_failures(spark, tables_dir):
 
 
 def duplicate_risk_pairs(spark, tables_dir):
-    enriched = enrich(_invoices(spark, tables_dir), DEFAULT_SETTINGS, keep_predecessor=True)
+    enriched = enrich(_invoices(spark, tables_dir), session_settings(spark), keep_predecessor=True)
     return dup_ops.duplicate_risk_pairs(enriched)
 
 
@@ -204,7 +210,7 @@ def payment_update_orphans(spark, tables_dir):
 
 def current_state_kpi_summary(spark, tables_dir):
     merged = payment_update_merge(spark, tables_dir).drop("last_update_id")
-    return kpis.kpi_summary(enrich(merged, DEFAULT_SETTINGS))
+    return kpis.kpi_summary(enrich(merged, session_settings(spark)))
 
 
 def status_change_history(spark, tables_dir):
@@ -266,8 +272,8 @@ def currency_mix(spark, tables_dir):
 
 
 def kpi_by_month_end(spark, tables_dir):
-    snapshots = trends.trailing_month_ends(DEFAULT_SETTINGS.snapshot_date)
-    return trends.kpi_by_month_end(_invoices(spark, tables_dir), snapshots, DEFAULT_SETTINGS)
+    snapshots = trends.trailing_month_ends(session_settings(spark).snapshot_date)
+    return trends.kpi_by_month_end(_invoices(spark, tables_dir), snapshots, session_settings(spark))
 
 
 # ---- dashboard datasets -------------------------------------------------------------------------
@@ -373,14 +379,14 @@ def late_payment_model(spark, tables_dir):
 def days_to_pay_model(spark, tables_dir):
     from ledgerlens.plans import models
 
-    return models.days_to_pay_model(_row_level(spark, tables_dir), DEFAULT_SETTINGS.snapshot_date)
+    return models.days_to_pay_model(_row_level(spark, tables_dir), session_settings(spark).snapshot_date)
 
 
 def cash_forecast_by_week(spark, tables_dir):
     from ledgerlens.plans import models
 
     merged = payment_update_merge(spark, tables_dir).drop("last_update_id")
-    return models.cash_forecast_by_week(enrich_row_level(merged, DEFAULT_SETTINGS), DEFAULT_SETTINGS.snapshot_date)
+    return models.cash_forecast_by_week(enrich_row_level(merged, session_settings(spark)), session_settings(spark).snapshot_date)
 
 
 def vendor_payment_terms_drift(spark, tables_dir):

@@ -4,10 +4,10 @@ invoices will be paid.
 Both learn only from facts known when an invoice is posted (vendor, company,
 cost centre, expense type, document type, terms, currency, USD amount,
 posting month) plus aggregate payment history. Category effects are learned
-as smoothed rates and means per category value: one grouped aggregation
-each, joined back by key, so training is a few distributed aggregations and
-scoring is a projection. The late-payment model then combines the encoded
-features with Spark ML logistic regression, trained distributedly.
+as smoothed rates and means per category value, by grouped aggregations joined
+back by key. The late-payment model takes each invoice's rates from invoices
+posted on earlier days only, and combines them with Spark ML logistic
+regression, trained distributedly.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.sizing import broadcast_if_bounded
+from ledgerlens.workspace import ensure_checkpoint_dir
 
 # Posting date that splits history (before) from hold-out evaluation (after).
 HOLDOUT_START = dt.date(2025, 4, 1)
@@ -51,48 +51,27 @@ def _with_time_features(df: DataFrame) -> DataFrame:
     )
 
 
-def category_rates(train: DataFrame, target: str, prefix: str):
-    """Per categorical feature, the smoothed training mean of ``target``.
+def with_earlier_rates(rows: DataFrame, prefix: str = "_rate_") -> DataFrame:
+    """Add, per category, the mean ``_label`` of its rows posted on strictly earlier days.
 
-    Returns (overall mean, {feature: table of value -> rate}). Each table has
-    one row per category value and is kept in memory for reuse.
+    Small histories are drawn toward the mean over all categories up to then.
+    Rows with a null label teach nothing; rows without a posting date see all.
     """
-    overall = train.agg(F.avg(F.col(target).cast("double"))).first()[0]
-    overall = 0.0 if overall is None else float(overall)
-    tables = {}
+    earlier = Window.orderBy(F.col("_day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+
+    def history(key) -> DataFrame:
+        # One row for each day and category value.
+        days = rows.groupBy(key.alias("_key"), F.col("posting_date").alias("_day")).agg(F.sum("_label").alias("_s"), F.count("_label").alias("_n"))
+        window = earlier.partitionBy("_key")
+        return days.select("_key", "_day", *[F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in ("_s", "_n")])
+
+    same_day = F.col("posting_date").eqNullSafe(F.col("_day"))
+    out = rows.join(history(F.lit(0)), same_day).withColumn("_mean", (F.col("_s") + 1) / (F.col("_n") + 2)).drop("_key", "_day", "_s", "_n")
     for feature in CATEGORY_FEATURES:
-        stats = train.groupBy(feature).agg(
-            F.sum(F.col(target).cast("double")).alias("_s"), F.count(F.lit(1)).alias("_n")
-        )
-        tables[feature] = stats.select(
-            feature,
-            ((F.col("_s") + F.lit(SMOOTHING * overall)) / (F.col("_n") + F.lit(SMOOTHING))).alias(
-                f"{prefix}{feature}"
-            ),
-        ).persist()
-        tables[feature].count()
-    return overall, tables
-
-
-# Bytes per row of a category-rate table (a category value and a double).
-RATE_ROW_BYTES = 256
-
-
-def _apply_rates(rows: DataFrame, overall: float, tables: dict, prefix: str) -> DataFrame:
-    """Join each category's rate; small rate tables are broadcast so rows with
-    a missing category value do not gather in one shuffle partition."""
-    out = rows
-    for feature, table in tables.items():
-        name = f"{prefix}{feature}"
-        table = broadcast_if_bounded(table, table.count(), RATE_ROW_BYTES)
-        out = out.join(table, feature, "left").withColumn(name, F.coalesce(F.col(name), F.lit(overall)))
-    return out
-
-
-def late_payment_training_rows(enriched: DataFrame) -> DataFrame:
-    return enriched.where(
-        (F.col("status") == "Paid") & F.col("payment_date").isNotNull() & F.col("due_date").isNotNull()
-    )
+        rate = (F.col("_s") + SMOOTHING * F.col("_mean")) / (F.col("_n") + SMOOTHING)
+        out = out.join(history(F.col(feature)), same_day & F.col(feature).eqNullSafe(F.col("_key")))
+        out = out.withColumn(f"{prefix}{feature}", rate).drop("_key", "_day", "_s", "_n")
+    return out.drop("_mean")
 
 
 def late_payment_model(enriched: DataFrame, holdout_start: dt.date = HOLDOUT_START) -> DataFrame:
@@ -101,42 +80,28 @@ def late_payment_model(enriched: DataFrame, holdout_start: dt.date = HOLDOUT_STA
     Hold-out rows (paid, posted from ``holdout_start``) carry their actual
     outcome for evaluation; open rows carry NULL.
     """
-    start = F.lit(holdout_start).cast("date")
-    labelled = late_payment_training_rows(enriched)
-    # The training rows feed seven encodings and every optimiser pass: keep
-    # only the columns they use, materialised once.
-    train = (
-        labelled.where(F.col("posting_date") < start)
-        .select(*CATEGORY_FEATURES, "invoice_amount_usd", "posting_date",
-                F.col("late_payment_flag").cast("double").alias("_label"))
-        .persist()
-    )
-    holdout = labelled.where(F.col("posting_date") >= start).select(
-        "*", F.lit(True).alias("is_holdout"), F.col("late_payment_flag").alias("actual_late")
-    )
-    open_rows = enriched.where(F.col("status").isin(OPEN_STATUSES)).select(
-        "*", F.lit(False).alias("is_holdout"), F.lit(None).cast("boolean").alias("actual_late")
+    ensure_checkpoint_dir(enriched.sparkSession)
+    paid = (F.col("status") == "Paid") & F.col("payment_date").isNotNull() & F.col("due_date").isNotNull()
+    past = paid & (F.col("posting_date") < F.lit(holdout_start))
+    held_out = paid & (F.col("posting_date") >= F.lit(holdout_start))
+    # Seven encodings and every optimiser pass read these rows: write the columns they use once.
+    rows = enriched.where(past | held_out | F.col("status").isin(OPEN_STATUSES)).select(
+        "invoice_num",
+        "source_file",
+        *CATEGORY_FEATURES,
+        "invoice_amount_usd",
+        "posting_date",
+        F.coalesce(held_out, F.lit(False)).alias("is_holdout"),
+        F.when(held_out, F.col("late_payment_flag")).alias("actual_late"),
+        F.when(past, F.col("late_payment_flag").cast("double")).alias("_label"),
     )
-    scored = holdout.unionByName(open_rows)
-
-    prefix = "_rate_"
-    names = [f"{prefix}{f}" for f in CATEGORY_FEATURES] + ["_log_amount", "_credit", "_month"]
-    assembler = VectorAssembler(inputCols=names, outputCol="_features")
-    overall, tables = category_rates(train, "_label", prefix)
-    # The optimiser passes over the training matrix many times: keep only
-    # the feature vector and label, materialised once.
-    train_x = assembler.transform(_apply_rates(_with_time_features(train), overall, tables, prefix))
-    train_x = train_x.select("_features", "_label").persist()
-    try:
-        model = LogisticRegression(
-            featuresCol="_features", labelCol="_label", maxIter=25, regParam=0.01, tol=1e-4
-        ).fit(train_x)
-    finally:
-        train_x.unpersist()
-        train.unpersist()
-    score_x = assembler.transform(_apply_rates(_with_time_features(scored), overall, tables, prefix))
+    names = [f"_rate_{f}" for f in CATEGORY_FEATURES] + ["_log_amount", "_credit", "_month"]
+    features = VectorAssembler(inputCols=names, outputCol="_features").transform(_with_time_features(with_earlier_rates(rows.checkpoint())))
+    features = features.select("invoice_num", "source_file", "is_holdout", "actual_late", "_label", "_features").checkpoint()
+    learner = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=25, regParam=0.01, tol=1e-4)
+    model = learner.fit(features.where("_label is not null"))
     probability = vector_to_array(F.col("probability")).getItem(1)
-    return model.transform(score_x).select(
+    return model.transform(features.where("_label is null")).select(
         "invoice_num",
         "source_file",
         "is_holdout",

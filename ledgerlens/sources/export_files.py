@@ -8,10 +8,10 @@ required column are rejected whole and reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.schema import RAW_LAYOUT, REQUIRED_COLUMNS
+from ledgerlens.schema import RAW_LAYOUT, REQUIRED_COLUMNS, MissingColumnsError
 from ledgerlens.sources.sizing import broadcast_if_bounded
 
 # Field texts that mean "missing" in export files.
@@ -105,6 +105,42 @@ def csv_ingest(lines: DataFrame) -> DataFrame:
     return parse_export_lines(lines, headers, int(width or 1), int(files))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line, modified) of the text files under ``path``.
+
+    A large file is read in blocks by several tasks: lines are numbered within
+    each block, then moved on by the lines of the blocks before it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_at"))
+    numbered = lines.withColumn("_within", within).join(blocks, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_within")).alias("line_no"), "line", "modified")
+
+
+def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice rows from the CSV files under ``path``, with ``source_file`` and ``extracted_at``.
+
+    Columns are found by each file's own header; a file that lacks a required
+    one fails the load. ``extracted_at`` is the time the file was last changed.
+    """
+    lines = read_lines(spark, path)
+    rejected = rejected_files(lines).first()
+    if rejected is not None:
+        raise MissingColumnsError(rejected.missing_columns, rejected.file_name)
+    times = lines.groupBy("file_name").agg(F.max("modified").alias("extracted_at"))
+    rows = csv_ingest(lines.drop("modified")).join(times, "file_name")
+    return rows.select(*[name for name, _ in RAW_LAYOUT], F.col("file_name").alias("source_file"), "extracted_at")
+
+
 def rejected_files(lines: DataFrame) -> DataFrame:
     return required_columns(lines).where(~F.col("accepted")).select("file_name", "missing_columns")
 
@@ -112,7 +148,9 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 __all__ = [
     "csv_ingest",
     "file_headers",
+    "load_csv_files",
     "parse_export_lines",
+    "read_lines",
     "rejected_files",
     "required_columns",
 ]

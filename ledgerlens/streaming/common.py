@@ -22,8 +22,16 @@ def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
 def read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:

@@ -11,7 +11,9 @@ State stays bounded by the lateness limit: the ids already counted are kept
 only while a redelivery could still count, and per-window counts only until
 the window can no longer change, at which point it is emitted once. Every
 output is written under its batch id, so a replayed batch rewrites the same
-files and a restart neither loses nor double counts messages.
+files and a restart neither loses nor double counts messages. Of the state that
+a run writes, only the last two batches stay: the latest, and the one that a
+replay of it starts from.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.current_state import distinct_messages
 from ledgerlens.operators.messages import LATENESS_LIMIT_HOURS, mark_late_messages
-from ledgerlens.streaming.common import read_or_none, run_to_completion, start
+from ledgerlens.streaming.common import delete_folder, read_or_none, run_to_completion, start
 
 WINDOW = dt.timedelta(hours=1)
 
@@ -38,6 +40,7 @@ class UpdateVolumeJob:
         self.open = f"{state_dir}/open_windows"
         self.emitted = f"{state_dir}/emitted"
         self.checkpoint = f"{state_dir}/checkpoints/volume"
+        self._written: list[int] = []  # batches whose state this run wrote and has not dropped
 
     def _previous(self, path: str, batch_id: int):
         """State written by the latest earlier batch (None before the first)."""
@@ -96,6 +99,11 @@ class UpdateVolumeJob:
             )
         finally:
             messages.unpersist()
+        self._written.append(batch_id)
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            for state in (self.open, self.seen, self.progress):
+                delete_folder(spark, f"{state}/batch={old}")
 
     def start(self, messages: DataFrame, available_now: bool = True, processing_time: str | None = None):
         return start(messages.writeStream.foreachBatch(self.process_batch), self.checkpoint, available_now, processing_time)

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from ledgerlens.schema import RAW_COLUMNS
+from ledgerlens import entrypoints
+from ledgerlens.schema import RAW_COLUMNS, MissingColumnsError
 from ledgerlens.sources.export_files import csv_ingest, required_columns
 
 # Invoice rows made up for the test, with awkward text on purpose.
@@ -74,3 +75,32 @@ def test_non_numeric_amount_fails(spark):
         csv_ingest(_lines(spark, {"x.csv": _render(RAW_COLUMNS, bad)})).collect()
     assert isinstance(err.value, (SparkRuntimeException, Exception))
     assert "abc" in str(err.value) or "CAST" in str(err.value).upper()
+
+
+def test_csv_files_load_by_path_and_report_for_another_day(spark, tmp_path):
+    # Invoices made up for the test, in two column orders.
+    paid = dict(ROWS[0], posting_date="2025-06-01", due_date="2025-07-10", status="Open", currency="EUR")
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "a.csv").write_text("\n".join(_render(RAW_COLUMNS, [paid, ROWS[1]])) + "\n")
+    (tmp_path / "exports" / "b.csv").write_text("\n".join(_render(RAW_COLUMNS[::-1], [dict(ROWS[1], invoice_num="INV-3", due_date="2025-07-10", amount_paid="0", discount_amount="0")])))
+    rows = entrypoints.load_csv_files(spark, str(tmp_path / "exports"))
+    rows.write.parquet(str(tmp_path / "ap_invoices.parquet"))
+    june = {r.invoice_num: r.is_overdue for r in entrypoints.overdue_status(spark, str(tmp_path)).collect()}
+    spark.conf.set("spark.ledgerlens.snapshotDate", "2025-07-31")
+    spark.conf.set("spark.ledgerlens.fxRates", "USD=1,EUR=2")
+    try:
+        july = {r.invoice_num: r.is_overdue for r in entrypoints.overdue_status(spark, str(tmp_path)).collect()}
+        rates = {r.invoice_num: r.fx_rate_used for r in entrypoints.fx_conversion(spark, str(tmp_path)).collect()}
+        assert entrypoints.kpi_summary(spark, str(tmp_path)).count() > 0
+    finally:
+        spark.conf.unset("spark.ledgerlens.snapshotDate")
+        spark.conf.unset("spark.ledgerlens.fxRates")
+    assert june == {"INV-1": False, "INV-2": False, "INV-3": False}
+    assert july == {"INV-1": False, "INV-2": False, "INV-3": True}  # INV-1 is a credit
+    assert rates == {"INV-1": 2, "INV-2": 1, "INV-3": 1}
+
+
+def test_a_csv_file_without_a_required_column_fails_the_load(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("\n".join(_render(RAW_COLUMNS[1:], ROWS)))
+    with pytest.raises(MissingColumnsError, match=RAW_COLUMNS[0]):
+        entrypoints.load_csv_files(spark, str(tmp_path))

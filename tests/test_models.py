@@ -5,7 +5,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.enrich import enrich_row_level
-from ledgerlens.plans.models import HOLDOUT_START, OPEN_STATUSES, days_to_pay_model, late_payment_model, roc_auc
+from ledgerlens.plans.models import (
+    CATEGORY_FEATURES,
+    HOLDOUT_START,
+    OPEN_STATUSES,
+    days_to_pay_model,
+    late_payment_model,
+    roc_auc,
+    with_earlier_rates,
+)
 from ledgerlens.sources import tables
 from tests.conftest import data_dir
 
@@ -59,3 +67,16 @@ def test_old_open_invoices_are_forecast_from_their_age(spark):
     got = {r.invoice_num: r.predicted_days_to_pay for r in days_to_pay_model(df, dt.date(2025, 6, 30)).collect()}
     # New: the mean of all. Open for 30 days: of those paid later than that, one took 60 days more.
     assert got == {"A": 37.5, "B": 90.0}
+
+
+def test_rates_come_from_earlier_days_only(spark):
+    def rates(last_labels):
+        # Paid invoices made up for the test: two on the first day, one on the second, two on the third.
+        labels = [1.0, 0.0, 1.0, *last_labels]
+        rows = [(i, *["x"] * len(CATEGORY_FEATURES), dt.date(2025, 1, day), y) for i, (day, y) in enumerate(zip([1, 1, 2, 3, 3], labels))]
+        names = ", ".join(f"{c} string" for c in CATEGORY_FEATURES)
+        df = spark.createDataFrame(rows, f"id int, {names}, posting_date date, _label double")
+        return {r.id: round(r._rate_vendor_num, 4) for r in with_earlier_rates(df).collect()}
+
+    # Third day: 2 of 3 so far, drawn toward (2 + 1) / (3 + 2) by 20 pseudo rows.
+    assert rates([0.0, 0.0]) == rates([1.0, 1.0]) == {0: 0.5, 1: 0.5, 2: 0.5, 3: 0.6087, 4: 0.6087}

@@ -22,8 +22,9 @@ def test_no_python_in_enrichment(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_row_level_enrichment_has_no_shuffle_beyond_input_spreading(spark):
+def test_row_level_enrichment_has_no_shuffle(spark):
     plan = _plan(ep.fx_conversion(spark, data_dir("sf0.001")), "extended")
+    assert "Exchange" not in plan
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert "Window" not in optimized and "Join" not in optimized and "Aggregate" not in optimized
 
