@@ -273,6 +273,7 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     posts = keep(posts.join(split.select("token", F.col("main.family").alias("main")), "token"), "split-postings")
     matrix = posts.select("token", "grp").distinct()
     spans = groups.groupBy("grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    # A shingle is asked for by all but its main family. So of what two sets share, one of them asks for half at least.
     asked = posts.where("family != main").select("token", "node", "n", F.col("grp").alias("own"))
     held = asked.join(matrix, "token").where("grp != own").groupBy("node", "n", "grp").agg(F.count("*").alias("held")).join(spans, "grp")
     share = percent / 100
@@ -280,7 +281,7 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     # |a & b| is at most what the rarest shingles share plus all of the rest of the larger-prefixed set.
     need = lambda size, rest: share / (1 + share) * (F.col("n") + size) - share * rest
     opened = held.where(low <= high + 1).where(
-        F.col("held") + 2 >= F.least(need(low, F.greatest(F.col("n"), low)), need(high, F.greatest(F.col("n"), high)))
+        2 * F.col("held") + 2 >= F.least(need(low, F.greatest(F.col("n"), low)), need(high, F.greatest(F.col("n"), high)))
     )
     opened = keep(opened.select("grp", "node"), "opened-groups")
 

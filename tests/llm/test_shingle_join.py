@@ -52,6 +52,19 @@ def test_matches_brute_force(spark):
         assert r.component_id == want[r.doc_id]
 
 
+def test_links_revisions_of_long_texts(spark):
+    # The middle text of three is like both others, which are too far apart to link with each other.
+    rng = random.Random(7)
+    texts = []
+    for i in range(60):
+        first = prose(1000 + i, 404, 10**6)
+        second = edited(first, 5, rng)
+        texts += [first, second, edited(second, 10, rng)]
+    want = components(texts)
+    rows = similar_sets(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(want))
+
+
 def test_one_of_each_group_stays(spark):
     df = documents(spark, [prose(1, 80), prose(1, 80) + " more", prose(2, 80), None, None, ""])
     left = drop_similar(df)
