@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_copies, main_text, quality_votes, repeated_passages, sharding, shingle_join, source_mixing, toxicity, url_rules
+from ledgerlens.llm import (
+    bpe,
+    exact_copies,
+    main_text,
+    quality_votes,
+    repeated_passages,
+    sharding,
+    shingle_join,
+    source_mixing,
+    token_links,
+    toxicity,
+    url_rules,
+    vector_clusters,
+    vector_join,
+)
 from ledgerlens.llm.scratch import share_package
 from ledgerlens.sources.tables import table_path
 
@@ -119,3 +133,23 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents", "doc_id", "text")
     cut = repeated_passages.remove_repeated_passages(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of close vectors with the same label, and group of linked ones, of every vector."""
+    vectors = _read(spark, tables_dir, "embeddings", "vec_id", "embedding", "label")
+    return vector_join.similar_vectors(vectors).select("vec_id", *vector_join.ADDED)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common its links are in the corpus."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        piece_model = f.read()
+    return token_links.link_tokens(docs, tokenizer_spec(name="byte_bpe_50k.json"), piece_model)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every vector, and how tight the clusters are."""
+    vectors = _read(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return vector_clusters.cluster_vectors(vectors).select("vec_id", *vector_clusters.ADDED)
