@@ -38,22 +38,28 @@ def word_patterns(texts: pa.Array):
         yield first, len(bounds) - 1, text, feature
 
 
+def different_patterns(texts: pa.Array) -> pa.Array:
+    """Each text's different feature numbers, in ascending order."""
+    ends, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for _, count, text, feature in word_patterns(texts):
+        each = distinct(text << BITS | feature)
+        ends.append(ends[-1][-1] + np.searchsorted(each, np.arange(1, count + 1) << BITS))
+        values.append((each & ((1 << BITS) - 1)).astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(values)))
+
+
 def fit_weights(
-    texts: pa.Array, toxic: np.ndarray, epochs: int = 6, rate: float = 2.0, smooth: float = 1.0, l1: float = 5.0, l2: float = 0.0
+    patterns: pa.ListArray, toxic: np.ndarray, epochs: int = 6, rate: float = 2.0, smooth: float = 1.0, l1: float = 5.0, l2: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature numbers, their weights, and the intercept."""
-    rows = []
-    for _, count, text, feature in word_patterns(texts):
-        each = distinct(text << BITS | feature)
-        cuts = np.searchsorted(each, np.arange(1, count) << BITS)
-        rows += np.split(each & ((1 << BITS) - 1), cuts)
+    cuts, values = patterns.offsets.to_numpy(), patterns.values.to_numpy()
     # A pattern in one or two texts cannot outweigh the penalty; leaving it out saves most of the time.
-    often = np.flatnonzero(np.bincount(np.concatenate([*rows, [0]]), minlength=1 << BITS) > 2)
-    place = np.full(1 << BITS, -1)
-    place[often] = np.arange(len(often))
+    often = np.flatnonzero(np.bincount(values[cuts[0] : cuts[-1]], minlength=1 << BITS) > 2)
+    place = np.full(1 << BITS, -1, np.int32)
+    place[often] = np.arange(len(often), dtype=np.int32)
     # The last place is the intercept, which every text has and no penalty holds back.
     last = len(often)
-    rows = [np.append(at[at >= 0], last) for at in (place[row] for row in rows)]
+    rows = [np.append(at[at >= 0], np.int32(last)) for at in (place[values[a:b]] for a, b in zip(cuts[:-1], cuts[1:]))]
     z, n, penalty = np.zeros(last + 1), np.zeros(last + 1), np.full(last + 1, l1)
     penalty[last] = 0
 
@@ -75,6 +81,12 @@ def fit_weights(
     return often[used], w[used].astype(np.float32), float(w[-1])
 
 
+def _fitted(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([(c, "ascending") for c in ("turn", "doc_id", "mark")])
+    used, weight, intercept = fit_weights(rows["patterns"].combine_chunks(), rows["toxic"].to_numpy().astype(float))
+    return pa.table({"used": pa.array([used.astype(np.int32)]), "weight": pa.array([weight]), "intercept": [intercept]})
+
+
 def scorer(model: tuple[np.ndarray, np.ndarray, float]):
     """A column function from text to the probability that it is toxic."""
     used, values, intercept = model
@@ -108,9 +120,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     chosen = labels.select("doc_id", "toxic").dropna().where(~held_out(F.col("doc_id")))
     chosen = chosen.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id", "toxic").limit(training_rows)
     # Bounded by training_rows, so small enough to send everywhere.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("turn", "doc_id", "toxic", "text").toArrow()
-    rows = rows.sort_by([("turn", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
-    return scorer(fit_weights(rows["text"], rows["toxic"].to_numpy().astype(float)))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.select("turn", "doc_id", "toxic", F.xxhash64("text").alias("mark"), F.arrow_udf(different_patterns, "array<int>")("text").alias("patterns"))
+    # One task learns from these rows, so that neither texts nor patterns pass through the driver.
+    model = rows.groupBy().applyInArrow(_fitted, "used array<int>, weight array<float>, intercept double").toArrow().to_pylist()
+    used, weight, intercept = model[0].values() if model else ([], [], 0.0)
+    return scorer((np.array(used, np.int64), np.array(weight, np.float32), intercept))
 
 
 def drop_toxic(docs: DataFrame, score, text_col: str = "text", reject_from: float = REJECT_FROM) -> DataFrame:
