@@ -30,7 +30,7 @@ BLOCK_WIDTH = 8
 # Coordinates of a block that deal vectors out to cells.
 AXES = 2
 # Vectors of a crowded cell that one task compares with as many others.
-LOT = 2048
+LOT = 4096
 # Rotated coordinates are rounded to this fraction. Sums of their products are exact, so every task finds the same distances.
 _GRAIN = 1 << 20
 _SLACK = 1e-5
@@ -121,24 +121,20 @@ def _links(least: float):
         grains = plan.grains(units)
         one, other = table["tile"][0]["a"].as_py(), table["tile"][0]["b"].as_py()
         left, right = np.flatnonzero(lot == one), np.flatnonzero(lot == other)
-        near = []
+        links, root = np.zeros(len(key)), np.arange(len(key))
         for a, b in _close_pairs(grains, plan, block, left, right):
             wanted = ~(asks[a] & asks[b]) & ((a < b) | (one != other))
             a, b = a[wanted], b[wanted]
             for first in range(0, len(a), _PAIRS // 16):
                 x, y = a[first : first + _PAIRS // 16], b[first : first + _PAIRS // 16]
                 alike = (units[x] * units[y]).sum(axis=1) >= least
-                near.append((x[alike], y[alike]))
-        a, b = (np.concatenate([pair[k] for pair in near]) if near else np.zeros(0, int) for k in (0, 1))
-        links = np.bincount(a, copies[b], len(key)) + np.bincount(b, copies[a], len(key))
-        root = np.arange(len(key))
-        while True:  # the lowest place that links lead to
-            before = root.copy()
-            np.minimum.at(root, a, root[b])
-            np.minimum.at(root, b, root[a])
-            root = root[root]
-            if (root == before).all():
-                break
+                x, y = x[alike], y[alike]
+                links += np.bincount(x, copies[y], len(key)) + np.bincount(y, copies[x], len(key))
+                while (apart := root[x] != root[y]).any():  # hook the higher root onto the lower one
+                    x, y = x[apart], y[apart]
+                    np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+                    while (root[root] != root).any():
+                        root = root[root]
         found = np.flatnonzero(links)
         return pa.table({"key": key[found], "links": links[found].astype(np.int64), "root": key[root[found]]})
 
