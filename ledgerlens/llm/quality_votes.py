@@ -20,6 +20,9 @@ from ledgerlens.llm.scratch import keep
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ADDED = (*METRICS, "base_failed", "quality", "kept")
 
+# Rules that measure one trait. They help to tell good from bad texts apart, but in a text's verdict they count as one vote.
+_SAME_TRAIT = ("few_symbols", "symbol_share", "plain_words")
+
 _BLANKS, _SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
 
 # Names bound through one-element arrays are computed once, not once per element.
@@ -119,7 +122,8 @@ def score_quality(docs: DataFrame, text_col: str = "text", least: float = 0.5) -
     prior, likely = fit_votes(patterns) if patterns else (0.5, [])
     odds = F.lit(math.log(prior / (1 - prior)))
     for name, table in zip(names, likely):
-        told = {vote: math.log(a / b) for vote, (a, b) in table.items()}
+        weight = 1 / len(_SAME_TRAIT) if name in _SAME_TRAIT else 1
+        told = {vote: weight * math.log(a / b) for vote, (a, b) in table.items()}
         odds = odds + F.when(F.col(name) == 1, told[1]).when(F.col(name) == -1, told[-1]).otherwise(told[0])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
