@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import packed
+from ledgerlens.llm.linking import link
 from ledgerlens.llm.scratch import keep
 from ledgerlens.llm.word_hashes import chunks, distinct, hash_words, mix
 from ledgerlens.operators.components import connected_components
@@ -31,8 +32,10 @@ from ledgerlens.sources.sizing import broadcast_if_bounded
 
 WIDTH = 5
 GROUP_SIZE = 64
+# Sizes in one part of a group differ by a factor of e to the power of 1 / SIZE_STEPS at most.
+SIZE_STEPS = 10
 # Shingles sorted behind all others, most frequent last. Any choice gives the same links.
-FREQUENT_SHINGLES = 100_000
+FREQUENT_SHINGLES = 400_000
 _WINDOW = 4_000_000
 
 
@@ -167,7 +170,7 @@ def _links(members: list[np.ndarray], queries: list[np.ndarray], percent: int) -
 def _families(percent: int):
     """Per group of texts: (node, the smallest node it is linked to inside the group)."""
 
-    def link(table: pa.Table) -> pa.Table:
+    def combine(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         sets = list(shingle_sets(table["text"]))
         near = list(_links(sets, sets, percent))
@@ -178,21 +181,23 @@ def _families(percent: int):
                 return pa.table({"node": nodes, "family": family})
             family = lower
 
-    return link
+    return combine
 
 
 def _matches(percent: int):
-    """Per opened group: (query, similar member)."""
+    """Per opened group: (node, the first one that similar queries and members lead to), so no more rows than it has."""
 
-    def link(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        nodes, sets = table["node"].to_numpy(), list(shingle_sets(table["text"]))
+    def compare(table: pa.Table) -> pa.Table:
+        asks, nodes, sets = table["asks"].to_numpy(), table["node"].to_numpy(), list(shingle_sets(table["text"]))
         members, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
-        found = list(_links([sets[i] for i in members], [sets[i] for i in queries], percent)) if len(members) else []
-        a = np.repeat(nodes[queries], [len(x) for x in found]) if found else nodes[:0]
-        return pa.table({"a": a, "b": nodes[members[np.concatenate(found)]] if found else nodes[:0]})
+        root = np.arange(len(nodes))
+        if len(members):
+            for q, found in zip(queries, _links([sets[i] for i in members], [sets[i] for i in queries], percent)):
+                link(root, np.full(len(found), q), members[found])
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.table({"a": nodes[linked], "b": nodes[root[linked]]})
 
-    return link
+    return compare
 
 
 def _in_lots(nodes: DataFrame) -> DataFrame:
@@ -267,15 +272,17 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
             break
 
     # The token-group matrix over shingles that occur in several families.
-    posts = posts.select("token", "node").join(groups.select("node", "n", "grp").join(family, "node"), "node")
+    # A group is opened by parts of like size: the closer the sizes, the more two sets must share.
+    groups = groups.select("node", "n", "grp", F.xxhash64("grp", F.floor(F.log("n") * SIZE_STEPS)).alias("part"))
+    posts = posts.select("token", "node").join(groups.join(family, "node"), "node")
     counts = posts.groupBy("token", "family").count().groupBy("token")
     split = counts.agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("k")).where("k > 1")
     posts = keep(posts.join(split.select("token", F.col("main.family").alias("main")), "token"), "split-postings")
-    matrix = posts.select("token", "grp").distinct()
-    spans = groups.groupBy("grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = posts.select("token", "grp", "part").distinct()
+    spans = groups.groupBy("part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     # A shingle is asked for by all but its main family. So of what two sets share, one of them asks for half at least.
     asked = posts.where("family != main").select("token", "node", "n", F.col("grp").alias("own"))
-    held = asked.join(matrix, "token").where("grp != own").groupBy("node", "n", "grp").agg(F.count("*").alias("held")).join(spans, "grp")
+    held = asked.join(matrix, "token").where("grp != own").groupBy("node", "n", "part").agg(F.count("*").alias("held")).join(spans, "part")
     share = percent / 100
     low, high = F.greatest("low", F.col("n") * share), F.least("high", F.col("n") / share)
     # |a & b| is at most what the rarest shingles share plus all of the rest of the larger-prefixed set.
@@ -283,12 +290,12 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     opened = held.where(low <= high + 1).where(
         2 * F.col("held") + 2 >= F.least(need(low, F.greatest(F.col("n"), low)), need(high, F.greatest(F.col("n"), high)))
     )
-    opened = keep(opened.select("grp", "node"), "opened-groups")
+    opened = keep(opened.select(F.col("part").alias("grp"), "node"), "opened-groups")
 
     # Open the groups: many queries of one group are dealt out in lots, each with the group's members.
     lots = opened.groupBy("grp").agg(F.ceil(F.count("*") / (4 * GROUP_SIZE)).alias("lots"))
     asks = opened.join(lots, "grp").select("grp", F.pmod(F.xxhash64("node"), "lots").alias("lot"), "node", F.lit(True).alias("asks"))
-    members = groups.select("grp", "node").join(lots, "grp")
+    members = groups.select(F.col("part").alias("grp"), "node").join(lots, "grp")
     members = members.select("grp", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "node", F.lit(False).alias("asks"))
     both = asks.unionByName(members).join(nodes.select("node", "n", "bits"), "node")
     both = keep(both.groupBy("grp", "lot").applyInArrow(_hopeful(percent, False), _COMPARED), "comparisons")

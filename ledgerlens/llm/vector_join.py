@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import packed, unpacked
+from ledgerlens.llm.linking import link
 from ledgerlens.llm.scratch import keep
 from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.sizing import broadcast_if_bounded
@@ -113,7 +114,7 @@ def _close_pairs(grains: np.ndarray, plan: _Blocks, block: int, left: np.ndarray
 def _links(least: float):
     """Per tile: how many vectors each one is linked to there, and the first that links lead to."""
 
-    def link(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         key, copies, asks, lot = (table[c].to_numpy() for c in ("key", "copies", "asks", "lot"))
         units = _units(table["vector"].combine_chunks())
@@ -130,15 +131,11 @@ def _links(least: float):
                 alike = (units[x] * units[y]).sum(axis=1) >= least
                 x, y = x[alike], y[alike]
                 links += np.bincount(x, copies[y], len(key)) + np.bincount(y, copies[x], len(key))
-                while (apart := root[x] != root[y]).any():  # hook the higher root onto the lower one
-                    x, y = x[apart], y[apart]
-                    np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
-                    while (root[root] != root).any():
-                        root = root[root]
+                link(root, x, y)
         found = np.flatnonzero(links)
         return pa.table({"key": key[found], "links": links[found].astype(np.int64), "root": key[root[found]]})
 
-    return link
+    return compare
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 
+from ledgerlens.llm import shingle_join
 from ledgerlens.llm.shingle_join import drop_similar, similar_sets
+from ledgerlens.operators.components import connected_components
 from tests.llm.odd_rows import ODD_TEXTS, documents, prose
 
 
@@ -65,6 +67,23 @@ def test_links_revisions_of_long_texts(spark):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(want))
 
 
+def test_many_near_copies_make_few_links(spark, monkeypatch):
+    rng = random.Random(9)
+    text, passage = prose(1, 90), prose(2, 40)
+    texts = [edited(text, rng.randrange(5), rng) for _ in range(700)]
+    texts += [edited(passage, 1, rng) + " " + prose(50 + i, 60, 10**6) for i in range(100)]
+    edges = []
+
+    def counted(found):
+        edges.append(found.count())
+        return connected_components(found)
+
+    monkeypatch.setattr(shingle_join, "connected_components", counted)
+    rows = similar_sets(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(components(texts)))
+    assert edges[0] < 4 * len(texts)
+
+
 def test_one_of_each_group_stays(spark):
     df = documents(spark, [prose(1, 80), prose(1, 80) + " more", prose(2, 80), None, None, ""])
     left = drop_similar(df)
