@@ -273,16 +273,24 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
 
     # The token-group matrix over shingles that occur in several families.
     # A group is opened by parts of like size: the closer the sizes, the more two sets must share.
-    groups = groups.select("node", "n", "grp", F.xxhash64("grp", F.floor(F.log("n") * SIZE_STEPS)).alias("part"))
+    step = lambda size: F.floor(F.log(size) * SIZE_STEPS)
+    groups = groups.select("node", "n", "grp", step(F.col("n")).alias("band")).withColumn("part", F.xxhash64("grp", "band"))
     posts = posts.select("token", "node").join(groups.join(family, "node"), "node")
-    counts = posts.groupBy("token", "family").count().groupBy("token")
-    split = counts.agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("k")).where("k > 1")
-    posts = keep(posts.join(split.select("token", F.col("main.family").alias("main")), "token"), "split-postings")
-    matrix = posts.select("token", "grp", "part").distinct()
+    # Shingles that the same sets have, as those of one passage, count as one shingle with a weight.
+    marks = [F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"mark{k}") for k in (0, 1)]
+    counts = posts.groupBy("token", "family").agg(F.count("*").alias("count"), *marks).groupBy("token")
+    marks = [F.bit_xor(m).alias(m) for m in ("mark0", "mark1")]
+    split = counts.agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("k"), F.sum("count").alias("count"), *marks).where("k > 1")
+    split = split.groupBy("count", "mark0", "mark1").agg(F.min(F.struct("token", "main.family")).alias("first"), F.count("*").alias("weight"))
+    split = split.select("first.token", F.col("first.family").alias("main"), "weight")
+    posts = keep(posts.join(split, "token"), "split-postings")
+    matrix = posts.select("token", "grp", "part", F.col("band").alias("size_band")).distinct()
     spans = groups.groupBy("part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     # A shingle is asked for by all but its main family. So of what two sets share, one of them asks for half at least.
-    asked = posts.where("family != main").select("token", "node", "n", F.col("grp").alias("own"))
-    held = asked.join(matrix, "token").where("grp != own").groupBy("node", "n", "part").agg(F.count("*").alias("held")).join(spans, "part")
+    asked = posts.where("family != main").select("token", "weight", "node", "n", F.col("grp").alias("own"))
+    fits = F.col("size_band").between(step(F.col("n") * percent / 100 - 1), step(F.col("n") * 100 / percent + 1))
+    held = asked.join(matrix, "token").where((F.col("grp") != F.col("own")) & F.coalesce(fits, F.lit(True)))
+    held = held.groupBy("node", "n", "part").agg(F.sum("weight").alias("held")).join(spans, "part")
     share = percent / 100
     low, high = F.greatest("low", F.col("n") * share), F.least("high", F.col("n") / share)
     # |a & b| is at most what the rarest shingles share plus all of the rest of the larger-prefixed set.
