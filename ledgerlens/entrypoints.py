@@ -15,11 +15,23 @@ from ledgerlens.config import session_settings
 from ledgerlens.operators import current_state as state_ops
 from ledgerlens.operators import duplicates as dup_ops
 from ledgerlens.operators import messages as message_ops
+from ledgerlens.operators import outliers
 from ledgerlens.operators import quality as quality_ops
+from ledgerlens.operators import state_history as history_ops
 from ledgerlens.operators import vendors as vendor_ops
 from ledgerlens.operators.enrich import enrich, enrich_row_level, parse_invoice_dates
-from ledgerlens.plans import approximate, dashboard, kpis, reports, trends
-from ledgerlens.plans.jobs import ENRICHED, MANIFEST, read_manifest, run_enrichment, run_report_bundle
+from ledgerlens.plans import approximate, dashboard, kpis, reports, rollforward, trends
+from ledgerlens.plans.jobs import (
+    ENRICHED,
+    MANIFEST,
+    MERGED_STATE,
+    read_manifest,
+    run_current_state,
+    run_enrichment,
+    run_report_bundle,
+    run_state_history,
+    write_current_state,
+)
 from ledgerlens.sources import export_files, tables
 from ledgerlens.sources.sinks import read_enriched_export, register_sql_view, write_enriched_export
 from ledgerlens.workspace import ensure_checkpoint_dir, job_dir
@@ -196,12 +208,33 @@ def duplicate_reference_groups(spark, tables_dir):
 # ---- current state and messages -----------------------------------------------------------
 
 def invoice_current_state(spark, tables_dir):
-    return state_ops.invoice_current_state(_invoices(spark, tables_dir))
+    return write_current_state(spark, _invoices(spark, tables_dir), job_dir(spark, "current_state", tables_dir))
 
 
 def payment_update_merge(spark, tables_dir):
-    current = state_ops.invoice_current_state(_invoices(spark, tables_dir))
-    return state_ops.payment_update_merge(current, tables.payment_updates(spark, tables_dir))
+    """Write the current state, the state with messages merged in and the unmatched messages; return the merged one."""
+    updates = tables.payment_updates(spark, tables_dir)
+    return spark.read.parquet(run_current_state(spark, _invoices(spark, tables_dir), updates, job_dir(spark, "merged_state", tables_dir))[MERGED_STATE])
+
+
+def invoice_state_history(spark, tables_dir):
+    """Write every state of every invoice with its period of validity, and return that table."""
+    return run_state_history(spark, _invoices(spark, tables_dir), tables.payment_updates(spark, tables_dir), job_dir(spark, "state_history", tables_dir))
+
+
+def unexplained_reextracts(spark, tables_dir):
+    return history_ops.unexplained_reextracts(_invoices(spark, tables_dir), tables.payment_updates(spark, tables_dir))
+
+
+def payables_rollforward(spark, tables_dir):
+    """The twelve months up to the snapshot, per company, from the written state history."""
+    settings = session_settings(spark)
+    months = trends.trailing_month_ends(settings.snapshot_date)
+    return rollforward.payables_rollforward(invoice_state_history(spark, tables_dir), months, settings)
+
+
+def amount_outliers(spark, tables_dir):
+    return outliers.amount_outliers(state_ops.invoice_current_state(_invoices(spark, tables_dir)))
 
 
 def payment_update_orphans(spark, tables_dir):

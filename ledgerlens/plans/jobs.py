@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_SETTINGS, Settings
+from ledgerlens.operators.current_state import invoice_current_state, payment_update_merge, payment_update_orphans
 from ledgerlens.operators.duplicates import duplicate_invoice_numbers
 from ledgerlens.operators.enrich import enrich
 from ledgerlens.operators.quality import unrecognized_currencies_for_rates
+from ledgerlens.operators.state_history import invoice_state_history
 from ledgerlens.plans.kpis import kpi_summary
 from ledgerlens.plans.reports import REPORT_TITLES, REPORTS
 from ledgerlens.schema import REQUIRED_COLUMNS, require_columns
@@ -108,12 +110,16 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     )
 
 
-__all__ = ["run_enrichment", "run_report_bundle", "run_current_state", "read_manifest"]
-
-
 CURRENT_STATE = "current_state"
 MERGED_STATE = "merged_state"
 ORPHANS = "orphan_messages"
+HISTORY = "state_history"
+
+
+def write_current_state(spark: SparkSession, invoices: DataFrame, out_dir: str) -> DataFrame:
+    """Write the current-state table, one row per invoice_num, and return it as read back."""
+    invoice_current_state(invoices).write.mode("overwrite").parquet(f"{out_dir}/{CURRENT_STATE}")
+    return spark.read.parquet(f"{out_dir}/{CURRENT_STATE}")
 
 
 def run_current_state(
@@ -125,15 +131,17 @@ def run_current_state(
     so a rerun over the same input (or after a stop) writes the same tables
     and a rerun with added extract files or messages brings them up to date.
     """
-    from ledgerlens.operators.current_state import (
-        invoice_current_state,
-        payment_update_merge,
-        payment_update_orphans,
-    )
-
     paths = {name: f"{out_dir}/{name}" for name in (CURRENT_STATE, MERGED_STATE, ORPHANS)}
-    invoice_current_state(invoices).write.mode("overwrite").parquet(paths[CURRENT_STATE])
-    state = spark.read.parquet(paths[CURRENT_STATE])
+    state = write_current_state(spark, invoices, out_dir)
     payment_update_merge(state, updates).write.mode("overwrite").parquet(paths[MERGED_STATE])
     payment_update_orphans(invoices, updates).write.mode("overwrite").parquet(paths[ORPHANS])
+    orphans = spark.read.parquet(paths[ORPHANS]).count()
+    if orphans:
+        log.warning("%d messages name an invoice that no extract contains; see %s", orphans, paths[ORPHANS])
     return paths
+
+
+def run_state_history(spark: SparkSession, invoices: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Write the history of all invoice states and return it as read back. A rerun writes the same table."""
+    invoice_state_history(invoices, updates).write.mode("overwrite").parquet(f"{out_dir}/{HISTORY}")
+    return spark.read.parquet(f"{out_dir}/{HISTORY}")
