@@ -3,12 +3,11 @@ repeated loads and repeated invoice numbers.
 
 Duplicate risk compares each invoice with the vendor's immediately preceding
 invoice (by posting date, then invoice number, amount, extract time, file).
-A plain window over ``vendor_num`` would put a dominant vendor into a single
-task, so the work is split by (vendor, posting day): within a day the window
-gives the predecessor; the first invoice of a day takes the last invoice of
-the vendor's previous posting day, found by a pre-aggregated per-day table.
-Rows that can never be flagged (no vendor or posting date) are spread over
-salted partitions instead of piling into one NULL-key partition.
+One sorted sweep over each vendor's invoices gives the predecessor. The sweep
+of a vendor with very many invoices is cut into ranges of about equal size,
+even within one posting day; the last invoice of each range is carried into
+the next. Rows that can never be flagged (no vendor or posting date) are
+spread over salted partitions instead of piling into one NULL-key partition.
 """
 
 from __future__ import annotations
@@ -24,6 +23,11 @@ PREDECESSOR_ORDER = ["invoice_num", "invoice_amount", "extracted_at", "source_fi
 # Least number of partitions that spread rows which cannot be flagged; the
 # session's shuffle partition count is used when larger.
 MIN_UNKEYED_SALT_BUCKETS = 64
+# A vendor with more rows than this is swept in ranges of about so many rows.
+RANGE_ROWS = 1_000_000
+# Ranges at most, over all vendors that are cut; beyond that, ranges grow.
+MAX_RANGES = 512
+SAMPLES_PER_RANGE = 40
 
 
 def _salt_buckets(df: DataFrame) -> int:
@@ -34,10 +38,45 @@ def _salt_buckets(df: DataFrame) -> int:
         return MIN_UNKEYED_SALT_BUCKETS
 
 
+def _range_cuts(df: DataFrame, range_rows: int) -> dict:
+    """For each vendor with more than ``range_rows`` rows, where its sweep is cut: (posting_date, invoice_num) in order.
+
+    Cuts are read off a sample of bounded size. Where they fall changes the
+    size of the ranges, never the result.
+    """
+    counts = df.where(F.col("vendor_num").isNotNull()).groupBy("vendor_num").count()
+    large = {r[0]: r[1] for r in counts.where(F.col("count") > range_rows).orderBy(F.desc("count"), "vendor_num").limit(MAX_RANGES).collect()}
+    if not large:
+        return {}
+    total = sum(large.values())
+    range_rows = max(range_rows, total // MAX_RANGES)
+    wanted = SAMPLES_PER_RANGE * -(-total // range_rows)
+    own = df.where(F.col("vendor_num").isin(list(large)) & F.col("posting_date").isNotNull())
+    sample = own.select("vendor_num", "posting_date", F.coalesce("invoice_num", F.lit("")).alias("number")).sample(min(1.0, wanted / total), seed=7)
+    keys = {vendor: [] for vendor in large}
+    for vendor, day, number in sample.limit(4 * wanted).collect():
+        keys[vendor].append((day, number))
+    cuts = {}
+    for vendor, found in keys.items():
+        found.sort()
+        ranges = min(len(found), -(-large[vendor] // range_rows))
+        cuts[vendor] = sorted({found[k * len(found) // ranges] for k in range(1, ranges)})
+    return {vendor: found for vendor, found in cuts.items() if found}
+
+
+def _range_number(cuts: dict):
+    """How many of its vendor's cuts a row has reached."""
+    kind = "struct<posting_date: date, number: string>"
+    listed = [x for vendor, found in cuts.items() for x in (F.lit(vendor), F.array(*[F.struct(F.lit(d), F.lit(n)).cast(kind) for d, n in found]))]
+    key = F.struct(F.col("posting_date"), F.coalesce("invoice_num", F.lit(""))).cast(kind)
+    return F.coalesce(F.size(F.filter(F.try_element_at(F.create_map(*listed), F.col("vendor_num")), lambda cut: cut <= key)), F.lit(0))
+
+
 def add_duplicate_risk(
     df: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     keep_predecessor: bool = False,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Add ``duplicate_risk_flag`` (never NULL).
 
@@ -46,40 +85,30 @@ def add_duplicate_risk(
     days earlier. With ``keep_predecessor`` the matched row's invoice_num,
     source_file and the day gap are kept as ``dup_earlier_invoice``,
     ``dup_earlier_source_file`` and ``dup_days_apart`` (NULL when unflagged).
+
+    Vendors' row counts are read first, to cut the sweep of those with more
+    than ``range_rows``.
     """
     columns = list(df.columns)
-    order = [c for c in PREDECESSOR_ORDER if c in columns]
+    order = ["posting_date", *[c for c in PREDECESSOR_ORDER if c in columns]]
     keyed = flag(F.col("vendor_num").isNotNull() & F.col("posting_date").isNotNull())
-    salt = F.when(keyed, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(_salt_buckets(df))) + 1
-    )
-    rows = df.withColumn("_dr_salt", salt.cast("int"))
-
-    # Last invoice of each vendor posting day, then the previous day's last.
-    day_last = (
-        rows.where(F.col("_dr_salt") == 0)
-        .groupBy("vendor_num", "posting_date")
-        .agg(F.max(F.struct(*order)).alias("_dr_day_last"))
-    )
-    by_day = Window.partitionBy("vendor_num").orderBy("posting_date")
-    previous_day = day_last.select(
-        "vendor_num",
-        "posting_date",
-        F.lit(0).alias("_dr_salt"),
-        F.lag("posting_date").over(by_day).alias("_dr_prev_date"),
-        F.lag("_dr_day_last").over(by_day).alias("_dr_prev_last"),
-    )
-
-    joined = rows.join(previous_day, ["vendor_num", "posting_date", "_dr_salt"], "left")
-    within_day = Window.partitionBy("vendor_num", "posting_date", "_dr_salt").orderBy(*order)
-    joined = joined.withColumn("_dr_prev_same", F.lag(F.struct(*order)).over(within_day))
-
-    same_day = F.col("_dr_prev_same").isNotNull()
-    previous = F.when(same_day, F.col("_dr_prev_same")).otherwise(F.col("_dr_prev_last"))
-    previous_date = F.when(same_day, F.col("posting_date")).otherwise(F.col("_dr_prev_date"))
-    gap = F.datediff(F.col("posting_date"), previous_date)
+    cuts = _range_cuts(df, range_rows)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(_salt_buckets(df))).cast("int")
+    part = F.when(keyed, _range_number(cuts) if cuts else F.lit(0)).otherwise(-1 - salt)
+    rows = df.withColumns({"_dr_part": part, "_dr_carried": F.lit(False)})
+    if cuts:
+        # At most MAX_RANGES rows for all vendors together.
+        own = rows.where(keyed & F.col("vendor_num").isin(list(cuts))).groupBy("vendor_num", "_dr_part").agg(F.max(F.struct(*order)).alias("_dr_last"))
+        following = F.lead("_dr_part").over(Window.partitionBy("vendor_num").orderBy("_dr_part"))
+        carried = own.select("vendor_num", following.alias("_dr_part"), "_dr_last.*", F.lit(True).alias("_dr_carried")).where("_dr_part is not null")
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    sweep = Window.partitionBy("vendor_num", "_dr_part").orderBy(*order)
+    joined = rows.withColumn("_dr_previous", F.lag(F.struct(*order)).over(sweep)).where("not _dr_carried")
+
+    previous = F.col("_dr_previous")
+    gap = F.datediff(F.col("posting_date"), previous.getField("posting_date"))
     risk = flag(
-        (F.col("_dr_salt") == 0)
+        keyed
         & (previous.getField("invoice_amount") == F.col("invoice_amount"))
         & gap.between(0, settings.duplicate_days)
     )

@@ -29,10 +29,10 @@ def test_row_level_enrichment_has_no_shuffle(spark):
     assert "Window" not in optimized and "Join" not in optimized and "Aggregate" not in optimized
 
 
-def test_duplicate_risk_window_is_split_by_vendor_and_day(spark):
-    plan = _plan(ep.duplicate_risk(spark, data_dir("sf0.001")))
-    assert "Window" in plan
-    assert "hashpartitioning(vendor_num" in plan and "posting_date" in plan
+def test_duplicate_risk_takes_one_shuffle(spark):
+    plan = _plan(ep.duplicate_risk(spark, data_dir("sf0.001")), "simple")
+    assert "Window" in plan and "Join" not in plan
+    assert plan.count("Exchange") == 1 and "hashpartitioning(vendor_num" in plan
 
 
 def test_reports_prune_unused_columns(spark):
