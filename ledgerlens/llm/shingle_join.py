@@ -86,13 +86,13 @@ def _parity(tokens: np.ndarray) -> bytes:
 
 
 def _set_features(frequent: np.ndarray, percent: int):
-    """A column function from text to its set's size, checksum, parity bits, smallest frequent hash and rarest shingles."""
+    """A column function from text to its set's size, checksum, parity bits, smallest and largest frequent hash and rarest shingles."""
     order = np.argsort(frequent)
     ordered = frequent[order]
 
-    @F.arrow_udf("struct<n: long, mark: binary, bits: binary, least: long, rare: array<long>>")
+    @F.arrow_udf("struct<n: long, mark: binary, bits: binary, least: long, most: long, rare: array<long>>")
     def features(texts: pa.Array) -> pa.Array:
-        sizes, marks, bits, least, rare = [], [], [], [], []
+        sizes, marks, bits, least, most, rare = [], [], [], [], [], []
         for tokens in shingle_sets(texts):
             n = len(tokens)
             sizes.append(n)
@@ -104,6 +104,7 @@ def _set_features(frequent: np.ndarray, percent: int):
             # Edits make shingles of their own; the frequent ones are what a text has in common with its likes.
             key = tokens[common] if common.any() else tokens
             least.append(int(key[:1].view(np.int64)[0]) if n else 0)
+            most.append(int(key[-1:].view(np.int64)[0]) if n else 0)
             first = tokens[~common][:needed]
             if len(first) < needed:
                 rest = np.argsort(-order[place[common]], kind="stable")[: needed - len(first)]
@@ -111,8 +112,8 @@ def _set_features(frequent: np.ndarray, percent: int):
             rare.append(first.view(np.int64))
         ends = np.cumsum([0, *map(len, rare)])
         rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-        columns = [pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(bits, pa.binary()), pa.array(least, pa.int64()), rare]
-        return pa.StructArray.from_arrays(columns, ["n", "mark", "bits", "least", "rare"])
+        columns = [pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(bits, pa.binary()), pa.array(least, pa.int64()), pa.array(most, pa.int64()), rare]
+        return pa.StructArray.from_arrays(columns, ["n", "mark", "bits", "least", "most", "rare"])
 
     return features
 
@@ -215,6 +216,31 @@ def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(nodes, rows.key == nodes.node).select("node", "text").dropDuplicates(["node"])
 
 
+def _linked_inside(leaders: DataFrame, family: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """(node, family) after linking the leaders in each group. Where a smallest hash fills several groups, go on with one text for each family."""
+    texts = None
+    while True:
+        inside = leaders.where("lots is not null").select("grp", F.lit(0).cast("long").alias("lot"), "node", F.lit(True).alias("asks"), "n", "bits")
+        inside = keep(inside.groupBy("grp").applyInArrow(_hopeful(percent, True), _COMPARED), "hopeful-sets")
+        if texts is None:
+            again = leaders.where("lots > 1").select("node")
+            texts = keep(_texts_of(inside.select("node").union(again).distinct(), rows), "grouped-texts")
+        members = texts.join(broadcast_if_bounded(inside.select("grp", "node"), inside.count(), 64), "node")
+        linked = keep(members.groupBy("grp").applyInArrow(_families(percent), "node long, family long"), "families")
+        step = keep(linked.where("node != family").select(F.col("node").alias("family"), F.col("family").alias("next")), "merged-families")
+        merged = step.count()
+        step = broadcast_if_bounded(step, merged, 64)
+        family = family.join(step, "family", "left")
+        family = keep(family.select("node", F.coalesce("next", "family").alias("family")), "family-steps")
+        if not merged:
+            break
+        leaders = leaders.where("lots > 1").select("node", "n", "least", "bits").join(step, F.col("node") == F.col("family"), "left_anti")
+        leaders = keep(_in_lots(leaders), "leaders")
+        if leaders.where("lots is not null").isEmpty():
+            break
+    return family
+
+
 def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, key, n_shingles, component_id) for every document.
 
@@ -245,31 +271,14 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     shared = posts.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("token")
     shared = keep(shared, "shared-shingles")
     posts = keep(posts.join(broadcast_if_bounded(shared, shared.count(), 64), "token").distinct(), "postings")
-    nodes = first.select(F.col("key").alias("node"), "n", "least", "bits")
+    nodes = first.select(F.col("key").alias("node"), "n", "least", "most", "bits")
     nodes = keep(nodes.join(posts.select("node").distinct(), "node", "left_semi").distinct(), "contested-sets")
 
-    # Link inside the groups. Where a smallest hash fills several, go on with one text for each family.
-    groups = keep(_in_lots(nodes), "groups")
-    family, leaders, texts = groups.select("node", F.col("node").alias("family")), groups, None
-    while True:
-        inside = leaders.where("lots is not null").select("grp", F.lit(0).cast("long").alias("lot"), "node", F.lit(True).alias("asks"), "n", "bits")
-        inside = keep(inside.groupBy("grp").applyInArrow(_hopeful(percent, True), _COMPARED), "hopeful-sets")
-        if texts is None:
-            again = leaders.where("lots > 1").select("node")
-            texts = keep(_texts_of(inside.select("node").union(again).distinct(), rows), "grouped-texts")
-        members = texts.join(broadcast_if_bounded(inside.select("grp", "node"), inside.count(), 64), "node")
-        linked = keep(members.groupBy("grp").applyInArrow(_families(percent), "node long, family long"), "families")
-        step = keep(linked.where("node != family").select(F.col("node").alias("family"), F.col("family").alias("next")), "merged-families")
-        merged = step.count()
-        step = broadcast_if_bounded(step, merged, 64)
-        family = family.join(step, "family", "left")
-        family = keep(family.select("node", F.coalesce("next", "family").alias("family")), "family-steps")
-        if not merged:
-            break
-        leaders = leaders.where("lots > 1").select("node", "n", "least", "bits").join(step, F.col("node") == F.col("family"), "left_anti")
-        leaders = keep(_in_lots(leaders), "leaders")
-        if leaders.where("lots is not null").isEmpty():
-            break
+    # Link inside the groups, then the families so found by another hash: an edit seldom hits both.
+    groups = keep(_in_lots(nodes.drop("most")), "groups")
+    family = _linked_inside(groups, groups.select("node", F.col("node").alias("family")), rows, percent)
+    leaders = nodes.select("node", "n", F.col("most").alias("least"), "bits").join(family.where("node = family").select("node"), "node")
+    family = _linked_inside(keep(_in_lots(leaders), "leaders"), family, rows, percent)
 
     # The token-group matrix over shingles that occur in several families.
     # A group is opened by parts of like size: the closer the sizes, the more two sets must share.
