@@ -31,7 +31,9 @@ from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.sizing import broadcast_if_bounded
 
 WIDTH = 5
-GROUP_SIZE = 64
+GROUP_SIZE = 1024
+# Sets that ask in one opened group, dealt out to tasks by so many.
+QUERIES_PER_LOT = 256
 # Sizes in one part of a group differ by a factor of e to the power of 1 / SIZE_STEPS at most.
 SIZE_STEPS = 10
 # Shingles sorted behind all others, most frequent last. Any choice gives the same links.
@@ -310,7 +312,7 @@ def similar_sets(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", tex
     opened = keep(opened.select(F.col("part").alias("grp"), "node"), "opened-groups")
 
     # Open the groups: many queries of one group are dealt out in lots, each with the group's members.
-    lots = opened.groupBy("grp").agg(F.ceil(F.count("*") / (4 * GROUP_SIZE)).alias("lots"))
+    lots = opened.groupBy("grp").agg(F.ceil(F.count("*") / QUERIES_PER_LOT).alias("lots"))
     asks = opened.join(lots, "grp").select("grp", F.pmod(F.xxhash64("node"), "lots").alias("lot"), "node", F.lit(True).alias("asks"))
     members = groups.select(F.col("part").alias("grp"), "node").join(lots, "grp")
     members = members.select("grp", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "node", F.lit(False).alias("asks"))
