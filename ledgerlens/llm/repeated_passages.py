@@ -30,7 +30,8 @@ GRAM = 32
 EXCERPTS_PER_TASK = 5_000
 
 _RAW = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
-_PLACE = np.uint64((1 << 28) - 1)
+# Low bits that hold a place; no text is longer than 2**31 bytes.
+_PLACE = np.uint64((1 << 32) - 1)
 
 
 def excerpts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -141,7 +142,7 @@ def _later_windows(length: int):
     """Per lot of different excerpts: (key, start, stop) of what an earlier excerpt holds too."""
 
     def find(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")], null_placement="at_start")
         bodies = [np.frombuffer(b, np.uint8) for b in table["body"].to_pylist()]
         sizes = np.array([len(b) + 1 for b in bodies])
         begin = np.cumsum(sizes) - sizes

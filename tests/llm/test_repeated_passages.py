@@ -35,3 +35,11 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_null_id_comes_first(spark):
+    passage = prose(5, 80)[:300]
+    rows = [(None, prose(6, 9) + passage + prose(7, 9)), (1, prose(8, 9) + passage + prose(9, 9))]
+    first, second = sorted(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect(), key=lambda r: r.doc_id or 0)
+    assert first.n_removed == 0 and bytes(first.kept_bytes).decode() == rows[0][1]
+    assert second.n_removed >= 300
