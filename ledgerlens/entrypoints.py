@@ -26,6 +26,7 @@ from ledgerlens.plans.jobs import (
     MANIFEST,
     MERGED_STATE,
     read_manifest,
+    run_csv_ingest,
     run_current_state,
     run_enrichment,
     run_report_bundle,
@@ -167,7 +168,8 @@ def load_csv_files(spark, csv_dir):
 
 
 def csv_ingest(spark, tables_dir):
-    return export_files.csv_ingest(tables.export_lines(spark, tables_dir))
+    """Rows of the accepted export files; writes a list of the rejected ones and warns of them."""
+    return run_csv_ingest(spark, tables.export_lines(spark, tables_dir), job_dir(spark, "csv_ingest", tables_dir))
 
 
 def required_columns(spark, tables_dir):

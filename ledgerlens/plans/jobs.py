@@ -20,6 +20,7 @@ from ledgerlens.operators.state_history import invoice_state_history
 from ledgerlens.plans.kpis import kpi_summary
 from ledgerlens.plans.reports import REPORT_TITLES, REPORTS
 from ledgerlens.schema import REQUIRED_COLUMNS, require_columns
+from ledgerlens.sources.export_files import csv_ingest, rejected_files
 from ledgerlens.sources.sinks import write_enriched_export
 
 log = logging.getLogger("ledgerlens")
@@ -145,3 +146,24 @@ def run_state_history(spark: SparkSession, invoices: DataFrame, updates: DataFra
     """Write the history of all invoice states and return it as read back. A rerun writes the same table."""
     invoice_state_history(invoices, updates).write.mode("overwrite").parquet(f"{out_dir}/{HISTORY}")
     return spark.read.parquet(f"{out_dir}/{HISTORY}")
+
+
+REJECTED = "rejected_files"
+
+
+def report_rejected_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
+    """Write the export files that lack required columns, with those columns, and warn of them. Returns the table's path."""
+    path = f"{out_dir}/{REJECTED}"
+    rejected_files(lines).write.mode("overwrite").parquet(path)
+    rejected = spark.read.parquet(path)
+    count = rejected.count()
+    if count:
+        first = rejected.orderBy("file_name").first()
+        log.warning("%d export files are skipped, as %s without %s; all are listed in %s", count, first.file_name, ", ".join(first.missing_columns), path)
+    return path
+
+
+def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed rows of the accepted export files; the rejected ones are reported first."""
+    report_rejected_files(spark, lines, out_dir)
+    return csv_ingest(lines)

@@ -67,3 +67,31 @@ def test_current_state_job_is_repeatable(spark, tmp_path):
     expected = payment_update_merge(invoice_current_state(invoices), updates)
     assert diff_multisets(spark_rows(written), spark_rows(expected)) == ([], [])
     assert written.select("invoice_num").distinct().count() == written.count()
+
+
+def test_csv_ingest_reports_rejected_files(spark, tmp_path, caplog):
+    from ledgerlens.plans.jobs import run_csv_ingest
+    from ledgerlens.schema import REQUIRED_COLUMNS
+
+    header = ",".join(REQUIRED_COLUMNS)
+    lacking = ",".join(c for c in REQUIRED_COLUMNS if c != "status")
+    rows = [("good.csv", 1, header), ("good.csv", 2, "," * (len(REQUIRED_COLUMNS) - 1)), ("bad.csv", 1, lacking), ("bad.csv", 2, ","), ("headless.csv", 2, "x")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    for _ in range(2):  # a rerun leaves the same report
+        loaded = run_csv_ingest(spark, lines, str(tmp_path)).collect()
+        assert [(r.file_name, r.line_no) for r in loaded] == [("good.csv", 2)]
+        report = {r.file_name: r.missing_columns for r in spark.read.parquet(str(tmp_path / "rejected_files")).collect()}
+        assert report == {"bad.csv": ["status"], "headless.csv": list(REQUIRED_COLUMNS)}
+    assert "2 export files are skipped" in caplog.text
+
+
+def test_unmatched_messages_are_listed(spark, tmp_path):
+    from ledgerlens.plans.jobs import run_current_state
+
+    folder = data_dir("sf0.001")
+    updates = tables.payment_updates(spark, folder)
+    known = tables.invoices(spark, folder).limit(50)
+    paths = run_current_state(spark, known, updates, str(tmp_path))
+    numbers = {r[0] for r in known.select("invoice_num").collect()}
+    want = {r.update_id for r in updates.collect() if r.invoice_num not in numbers}
+    assert {r.update_id for r in spark.read.parquet(paths["orphan_messages"]).collect()} == want
