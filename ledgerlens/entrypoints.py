@@ -213,6 +213,12 @@ def invoice_current_state(spark, tables_dir):
     return write_current_state(spark, _invoices(spark, tables_dir), job_dir(spark, "current_state", tables_dir))
 
 
+def _merged_state(spark, tables_dir) -> DataFrame:
+    """The current state with messages merged in, for jobs that go on from it."""
+    current = state_ops.invoice_current_state(_invoices(spark, tables_dir))
+    return state_ops.payment_update_merge(current, tables.payment_updates(spark, tables_dir)).drop("last_update_id")
+
+
 def payment_update_merge(spark, tables_dir):
     """Write the current state, the state with messages merged in and the unmatched messages; return the merged one."""
     updates = tables.payment_updates(spark, tables_dir)
@@ -229,10 +235,11 @@ def unexplained_reextracts(spark, tables_dir):
 
 
 def payables_rollforward(spark, tables_dir):
-    """The twelve months up to the snapshot, per company, from the written state history."""
+    """The twelve months up to the snapshot, per company, from a state history written for this report."""
     settings = session_settings(spark)
-    months = trends.trailing_month_ends(settings.snapshot_date)
-    return rollforward.payables_rollforward(invoice_state_history(spark, tables_dir), months, settings)
+    invoices, updates = _invoices(spark, tables_dir), tables.payment_updates(spark, tables_dir)
+    history = run_state_history(spark, invoices, updates, job_dir(spark, "payables_rollforward", tables_dir))
+    return rollforward.payables_rollforward(history, trends.trailing_month_ends(settings.snapshot_date), settings)
 
 
 def amount_outliers(spark, tables_dir):
@@ -244,7 +251,7 @@ def payment_update_orphans(spark, tables_dir):
 
 
 def current_state_kpi_summary(spark, tables_dir):
-    merged = payment_update_merge(spark, tables_dir).drop("last_update_id")
+    merged = _merged_state(spark, tables_dir)
     return kpis.kpi_summary(enrich(merged, session_settings(spark)))
 
 
@@ -420,7 +427,7 @@ def days_to_pay_model(spark, tables_dir):
 def cash_forecast_by_week(spark, tables_dir):
     from ledgerlens.plans import models
 
-    merged = payment_update_merge(spark, tables_dir).drop("last_update_id")
+    merged = _merged_state(spark, tables_dir)
     return models.cash_forecast_by_week(enrich_row_level(merged, session_settings(spark)), session_settings(spark).snapshot_date)
 
 
