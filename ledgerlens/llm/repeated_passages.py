@@ -2,12 +2,14 @@
 
 Every window of that length is filed under the smallest hash of the short
 strings in it, its anchor, so equal windows meet under the same anchor.
-Windows in a row with one anchor travel as one excerpt, and equal excerpts are
-combined to their first place. Excerpts that differ are laid end to end and
-sorted as a suffix array. Its Burrows-Wheeler transform then gives the common
-prefixes in increasing order: intervals of suffixes are extended backwards,
-breadth first, and each new interval end fixes one value. That stops at the
-window's length; suffixes with no value between them share at least that much.
+Windows in a row with one anchor form an excerpt. Places of excerpts travel
+first, without text. Excerpts with one checksum form a class, and only the
+first and the last excerpt of each class send their bytes. These are laid end
+to end and sorted as a suffix array. Its Burrows-Wheeler transform then gives
+the common prefixes in increasing order: intervals of suffixes are extended
+backwards, breadth first, and each new interval end fixes one value. That stops
+at the window's length; suffixes with no value between them share at least that
+much. What it finds in the last excerpt of a class holds for all but the first.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ _PLACE = np.uint64((1 << 32) - 1)
 
 
 def excerpts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(text number, start, stop, anchor) of every run of windows with one anchor."""
-    none = (np.zeros(0, np.int64),) * 4
+    """(text number, start, stop, anchor's place, anchor, checksum) of every run of windows with one anchor."""
+    none = (np.zeros(0, np.int64),) * 6
     if len(data) < length:
         return none
     up, down = powers(len(data) + 1)
@@ -59,31 +61,54 @@ def excerpts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     new = np.ones(len(first), bool)
     new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(first)) - 1
-    return text[begin], first[begin], first[last] + length, grams[at[begin]].view(np.int64)
+    start, stop = first[begin], first[np.append(begin[1:], len(first)) - 1] + length
+    mark = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+    return text[begin], start, stop, at[begin], grams[at[begin]].view(np.int64), mark.view(np.int64)
 
 
-def _excerpts_of(length: int, with_bytes: bool):
-    """Excerpts of each document; offsets count from the document's start."""
+def _anchors(length: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in chunks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(excerpts(data, offsets, length)[4])], ["anchor"])
+
+    return read
+
+
+def _places(length: int):
+    """Excerpts of each document without their bytes; places count from the document's start."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data, offsets in chunks(batch.column("text")):
-                text, start, stop, anchor = excerpts(data, offsets, length)
-                if not with_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
-                    continue
-                ends = np.concatenate([[0], np.cumsum(stop - start)])
-                body = data[np.repeat(start - ends[:-1], stop - start) + np.arange(ends[-1])]
-                body = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(body)])
-                owner = pa.array(number + text)
+                text, start, stop, at, anchor, mark = excerpts(data, offsets, length)
+                owner, zero = pa.array(number + text), offsets[text]
                 columns = [batch.column("doc_id").take(owner), batch.column("key").take(owner)]
-                columns += [pa.array(start - offsets[text]), pa.array(anchor), body]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "start", "anchor", "body"])
+                columns += [pa.array(x) for x in (start - zero, stop - zero, at - zero, anchor, mark)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "start", "stop", "at", "anchor", "mark"])
 
     return read
 
 
+def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` excerpts of each text, with their bytes."""
+    for batch in batches:
+        for number, data, offsets in chunks(batch.column("text")):
+            lists = batch.column("wanted").slice(number, len(offsets) - 1)
+            items = pa.Table.from_struct_array(lists.flatten())
+            count = lists.value_lengths().to_numpy()
+            zero = np.repeat(offsets[:-1], count)
+            items = items.append_column("key", batch.column("key").take(pa.array(number + np.repeat(np.arange(len(count)), count))))
+            for low in range(0, len(items), EXCERPTS_PER_TASK):
+                some = items.slice(low, EXCERPTS_PER_TASK)
+                size = some["stop"].to_numpy() - some["start"].to_numpy()
+                ends = np.concatenate([[0], np.cumsum(size)])
+                begin = some["start"].to_numpy() + zero[low : low + len(some)]
+                body = data[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+                body = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(body)])
+                yield from some.append_column("body", body).combine_chunks().to_batches()
+
+
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in sorted order, and each one's place in it, by doubling the length compared."""
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
@@ -139,16 +164,24 @@ def shared_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _later_windows(length: int):
-    """Per lot of different excerpts: (key, start, stop) of what an earlier excerpt holds too."""
+    """Per lot of excerpts: which windows of each start in an earlier one too, as runs from its ``start``."""
 
     def find(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")], null_placement="at_start")
-        bodies = [np.frombuffer(b, np.uint8) for b in table["body"].to_pylist()]
-        sizes = np.array([len(b) + 1 for b in bodies])
+        table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("begin", "ascending")], null_placement="at_start")
+        # Repeated rows send the same excerpt more than once.
+        key, place = table["key"].to_numpy(), table["begin"].to_numpy()
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
+        table = table.filter(pa.array(new))
+        body = table["body"].combine_chunks()
+        sizes = np.diff(np.frombuffer(body.buffers()[1], np.int32)[body.offset : body.offset + len(body) + 1]).astype(np.int64) + 1
         begin = np.cumsum(sizes) - sizes
-        symbols = np.concatenate([part for k, b in enumerate(bodies) for part in (b.astype(np.int64), [-1 - k])])
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        symbols = -1 - owner
+        inside = np.ones(len(owner), bool)
+        inside[begin + sizes - 1] = False
+        symbols[inside] = np.frombuffer(b"".join(body.to_pylist()), np.uint8)
         order, group = shared_prefix_groups(symbols, length)
-        owner = np.repeat(np.arange(len(bodies)), sizes)
         whole = order - begin[owner[order]] + length < sizes[owner[order]]
         order, group = order[whole], group[whole]
         turn = np.lexsort((order, group))  # excerpts lie in corpus order, so the first of a group is the earliest
@@ -156,8 +189,9 @@ def _later_windows(length: int):
         later = np.sort(order[1:][group[1:] == group[:-1]])
         run = np.flatnonzero(np.diff(later, prepend=-2) != 1)
         first, last = later[run], later[np.append(run[1:], len(later)) - 1] if len(later) else later
-        start = table["start"].to_numpy()[owner[first]] + first - begin[owner[first]]
-        return pa.table({"key": table["key"].take(pa.array(owner[first])), "start": start, "stop": start + last - first + length})
+        found = table.select(["anchor", "mark", "key", "start", "first_key", "first_start"]).take(pa.array(owner[first]))
+        low = (table["begin"].to_numpy() - table["start"].to_numpy())[owner[first]] + first - begin[owner[first]]
+        return found.append_column("low", pa.array(low)).append_column("high", pa.array(low + last - first + length))
 
     return find
 
@@ -167,7 +201,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
     for text, cuts in zip(texts, spans):
         data, kept, removed, runs, end = text.as_py().encode(), [], 0, 0, -1
-        for cut in sorted((c["start"], c["stop"]) for c in cuts.as_py()):
+        for cut in sorted((c["start"], c["stop"]) for c in cuts.as_py() or ()):
             if cut[0] > end:
                 kept.append(data[max(end, 0) : cut[0]])
                 runs, removed, end = runs + 1, removed + cut[1] - cut[0], cut[1]
@@ -188,29 +222,57 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = packed(docs, doc_id=F.col(id_col), text=text, key=F.xxhash64(F.col(id_col), text))
     plain = docs.select("doc_id", "key", "text").where(F.octet_length("text") >= length)
-    shared = plain.mapInArrow(_excerpts_of(length, False), "anchor long").groupBy("anchor").count().where("count > 1")
+    shared = plain.mapInArrow(_anchors(length), "anchor long").groupBy("anchor").count().where("count > 1")
     shared = keep(shared.select("anchor"), "shared-anchors")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = plain.mapInArrow(_excerpts_of(length, True), f"doc_id {kind}, key long, start long, anchor long, body binary")
-    found = keep(found.join(broadcast_if_bounded(shared, shared.count(), 64), "anchor"), "excerpts")
-
-    # Equal excerpts: all but the first are repeated as a whole.
-    place = F.struct("doc_id", "key", "start")
-    first = keep(found.groupBy("anchor", "body").agg(F.min(place).alias("first")), "first-excerpts")
-    whole = found.join(first, ["anchor", "body"]).where(place > F.col("first"))
-    whole = whole.select("key", "start", (F.col("start") + F.octet_length("body")).alias("stop"))
-    several = keep(first.groupBy("anchor").count().where("count > 1").select("anchor"), "split-anchors")
-    lots = max(1, first.count() // EXCERPTS_PER_TASK)
-    differing = first.join(several, "anchor").select("first.*", "body", F.pmod("anchor", F.lit(lots)).alias("lot"))
-    partly = differing.groupBy("lot").applyInArrow(_later_windows(length), "key long, start long, stop long")
+    found = plain.mapInArrow(_places(length), f"doc_id {kind}, key long, start long, stop long, at long, anchor long, mark long")
+    found = keep(found.join(broadcast_if_bounded(shared, shared.count(), 64), "anchor"), "excerpt-places")
+
+    member = F.struct("doc_id", "key", "start", "stop", "at")
+    classes = keep(found.groupBy("anchor", "mark").agg(F.min(member).alias("first"), F.max(member).alias("last")), "excerpt-classes")
+    busy = classes.groupBy("anchor").count().where(F.col("count") > EXCERPTS_PER_TASK).select("anchor", F.lit(True).alias("busy"))
+    later = _repeated_parts(plain, classes, keep(busy, "busy-anchors"), length, kind)
 
+    # A class's first excerpt has its own result; all others have that of the last.
+    is_first = (F.col("key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
+    span = (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("stop")
+    copies = found.select("anchor", "mark", "key", "start").join(later.where(~is_first).drop("key", "start"), ["anchor", "mark"])
+    spans = later.where(is_first).select("key", *span).unionByName(copies.where(~is_first).select("key", *span))
     # One document's spans: as many at most as its own length allows.
-    spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    spans = keep(spans, "repeated-spans")
+    spans = keep(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
     cut = F.arrow_udf(_cut, "struct<n_removed: long, n_spans: long, kept_bytes: binary>")
-    hit = docs.join(spans, "key").withColumn("cut", cut("text", "spans")).select("row", "text", "cut.*")
-    keys = spans.select("key")
-    untouched = docs.join(broadcast_if_bounded(keys, keys.count(), 64), "key", "left_anti").select(
-        "row", "text", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept_bytes")
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    rows = docs.select("row", "key").join(spans, "key", "left").select("row", F.octet_length(text).cast("long").alias("n_bytes"), cut(text, "spans").alias("cut"))
+    return unpacked(rows.select("row", "n_bytes", "cut.*"), *ADDED)
+
+
+def _repeated_parts(plain: DataFrame, classes: DataFrame, busy: DataFrame, length: int, kind: str) -> DataFrame:
+    """What of each class's first and last excerpt also starts earlier.
+
+    Excerpts under a ``busy`` anchor are cut in two: a window holds at least
+    ``side`` bytes before its anchor or behind it, and is filed under these as well.
+    """
+    side = (length - GRAM) // 2
+    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("e")
+    ends = classes.select("anchor", "mark", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start"), ends)
+    names = ("anchor", "mark", "first_key", "first_start", "doc_id", "start", "stop", "at")
+    wanted = ends.select("*", "e.*").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("wanted"))
+    schema = f"anchor long, mark long, first_key long, first_start long, doc_id {kind}, start long, stop long, at long, key long, body binary"
+    sent = plain.select("key", "text").join(wanted, "key").mapInArrow(_with_bytes, schema)
+    sent = sent.join(broadcast_if_bounded(busy, busy.count(), 64), "anchor", "left")
+
+    part = lambda low, size, about: F.struct(
+        (F.col("start") + low).alias("begin"), F.substring("body", (low + 1).cast("int"), size.cast("int")).alias("body"), about.alias("about")
     )
-    return unpacked(untouched.unionByName(hit).withColumn("n_bytes", F.octet_length("text").cast("long")), *ADDED)
+    at, zero = F.col("at") - F.col("start"), F.lit(0).cast("long")
+    whole = F.col("stop") - F.col("start")
+    near = lambda low: F.xxhash64(F.substring("body", (low + 1).cast("int"), F.lit(GRAM + side)))
+    before = part(zero, at - side + length, near(at - side))
+    behind = part(F.greatest(zero, at - side + 1), whole, near(at))
+    halves = F.filter(F.array(before, behind), lambda x: F.octet_length(x["body"]) >= length)
+    parts = F.explode(F.when(F.col("busy"), halves).otherwise(F.array(part(zero, whole, zero)))).alias("part")
+    lots = max(1, 2 * classes.count() // EXCERPTS_PER_TASK)
+    dealt = sent.select("anchor", "mark", "first_key", "first_start", "doc_id", "key", "start", parts).select("*", "part.*").drop("part")
+    dealt = dealt.select("*", F.pmod(F.xxhash64("anchor", "about"), F.lit(lots)).alias("lot")).drop("about")
+    result = "anchor long, mark long, key long, start long, first_key long, first_start long, low long, high long"
+    return keep(dealt.groupBy("lot").applyInArrow(_later_windows(length), result), "later-windows")

@@ -1,5 +1,6 @@
 import random
 
+from ledgerlens.llm import repeated_passages
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from tests.llm.odd_rows import ODD_TEXTS, documents, prose
 
@@ -43,3 +44,15 @@ def test_null_id_comes_first(spark):
     first, second = sorted(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect(), key=lambda r: r.doc_id or 0)
     assert first.n_removed == 0 and bytes(first.kept_bytes).decode() == rows[0][1]
     assert second.n_removed >= 300
+
+
+def test_busy_anchors_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "EXCERPTS_PER_TASK", 3)
+    passage = prose(3, 50)
+    texts = [prose(20 + i, i % 7) + passage[i % 4 :] + prose(50 + i, 12) for i in range(40)]
+    docs = documents(spark, texts)
+    want = by_hand(texts, 100)
+    rows = remove_repeated_passages(docs.unionByName(docs.where("doc_id % 5 = 0"))).collect()
+    assert len(rows) == 48
+    for r in rows:
+        assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) == want[r.doc_id], r.doc_id
