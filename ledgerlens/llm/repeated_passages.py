@@ -3,13 +3,12 @@
 Every window of that length is filed under the smallest hash of the short
 strings in it, its anchor, so equal windows meet under the same anchor.
 Windows in a row with one anchor form an excerpt. Places of excerpts travel
-first, without text. Excerpts with one checksum form a class, and only the
-first and the last excerpt of each class send their bytes. These are laid end
-to end and sorted as a suffix array. Its Burrows-Wheeler transform then gives
-the common prefixes in increasing order: intervals of suffixes are extended
-backwards, breadth first, and each new interval end fixes one value. That stops
-at the window's length; suffixes with no value between them share at least that
-much. What it finds in the last excerpt of a class holds for all but the first.
+first, without text; equal ones are combined by checksum to their first place.
+Where excerpts under one anchor differ, their bytes are fetched, laid end to end
+and sorted as a suffix array. Its Burrows-Wheeler transform then gives the common
+prefixes in increasing order: intervals of suffixes are extended backwards,
+breadth first, and each new interval end fixes one value. That stops at the
+window's length; suffixes with no value between them share at least that much.
 """
 
 from __future__ import annotations
@@ -164,7 +163,7 @@ def shared_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _later_windows(length: int):
-    """Per lot of excerpts: which windows of each start in an earlier one too, as runs from its ``start``."""
+    """Per lot of different excerpts: (key, start, stop) of what an earlier excerpt holds too."""
 
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("begin", "ascending")], null_placement="at_start")
@@ -189,9 +188,8 @@ def _later_windows(length: int):
         later = np.sort(order[1:][group[1:] == group[:-1]])
         run = np.flatnonzero(np.diff(later, prepend=-2) != 1)
         first, last = later[run], later[np.append(run[1:], len(later)) - 1] if len(later) else later
-        found = table.select(["anchor", "mark", "key", "start", "first_key", "first_start"]).take(pa.array(owner[first]))
-        low = (table["begin"].to_numpy() - table["start"].to_numpy())[owner[first]] + first - begin[owner[first]]
-        return found.append_column("low", pa.array(low)).append_column("high", pa.array(low + last - first + length))
+        start = table["begin"].to_numpy()[owner[first]] + first - begin[owner[first]]
+        return pa.table({"key": table["key"].take(pa.array(owner[first])), "start": start, "stop": start + last - first + length})
 
     return find
 
@@ -230,14 +228,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
 
     member = F.struct("doc_id", "key", "start", "stop", "at")
     classes = keep(found.groupBy("anchor", "mark").agg(F.min(member).alias("first"), F.max(member).alias("last")), "excerpt-classes")
-    busy = classes.groupBy("anchor").count().where(F.col("count") > EXCERPTS_PER_TASK).select("anchor", F.lit(True).alias("busy"))
-    later = _repeated_parts(plain, classes, keep(busy, "busy-anchors"), length, kind)
-
-    # A class's first excerpt has its own result; all others have that of the last.
-    is_first = (F.col("key") == F.col("first_key")) & (F.col("start") == F.col("first_start"))
-    span = (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("stop")
-    copies = found.select("anchor", "mark", "key", "start").join(later.where(~is_first).drop("key", "start"), ["anchor", "mark"])
-    spans = later.where(is_first).select("key", *span).unionByName(copies.where(~is_first).select("key", *span))
+    # All but the first of equal excerpts are repeated as a whole.
+    several = classes.where("first != last").select("anchor", "mark", F.struct("first.doc_id", "first.key", "first.start").alias("first"))
+    copies = found.join(several, ["anchor", "mark"]).where(F.struct("doc_id", "key", "start") > F.col("first"))
+    spans = copies.select("key", "start", "stop").unionByName(_partly_repeated(plain, classes, length, kind))
     # One document's spans: as many at most as its own length allows.
     spans = keep(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
     cut = F.arrow_udf(_cut, "struct<n_removed: long, n_spans: long, kept_bytes: binary>")
@@ -246,20 +240,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
     return unpacked(rows.select("row", "n_bytes", "cut.*"), *ADDED)
 
 
-def _repeated_parts(plain: DataFrame, classes: DataFrame, busy: DataFrame, length: int, kind: str) -> DataFrame:
-    """What of each class's first and last excerpt also starts earlier.
+def _partly_repeated(plain: DataFrame, classes: DataFrame, length: int, kind: str) -> DataFrame:
+    """(key, start, stop) of what different excerpts under one anchor share with an earlier one.
 
-    Excerpts under a ``busy`` anchor are cut in two: a window holds at least
+    Excerpts under a busy anchor are cut in two: a window holds at least
     ``side`` bytes before its anchor or behind it, and is filed under these as well.
     """
     side = (length - GRAM) // 2
-    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("e")
-    ends = classes.select("anchor", "mark", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start"), ends)
-    names = ("anchor", "mark", "first_key", "first_start", "doc_id", "start", "stop", "at")
-    wanted = ends.select("*", "e.*").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("wanted"))
-    schema = f"anchor long, mark long, first_key long, first_start long, doc_id {kind}, start long, stop long, at long, key long, body binary"
-    sent = plain.select("key", "text").join(wanted, "key").mapInArrow(_with_bytes, schema)
-    sent = sent.join(broadcast_if_bounded(busy, busy.count(), 64), "anchor", "left")
+    anchors = classes.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > EXCERPTS_PER_TASK).alias("busy"))
+    anchors = keep(anchors, "split-anchors")
+    differing = classes.select("anchor", "first.*").join(broadcast_if_bounded(anchors, anchors.count(), 64), "anchor")
+    names = ("anchor", "busy", "doc_id", "start", "stop", "at")
+    wanted = keep(differing.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("wanted")), "wanted-excerpts")
+    schema = f"anchor long, busy boolean, doc_id {kind}, start long, stop long, at long, key long, body binary"
+    texts = plain.select("key", "text").join(wanted, "key")
+    sent = texts.mapInArrow(_with_bytes, schema)
 
     part = lambda low, size, about: F.struct(
         (F.col("start") + low).alias("begin"), F.substring("body", (low + 1).cast("int"), size.cast("int")).alias("body"), about.alias("about")
@@ -271,8 +266,7 @@ def _repeated_parts(plain: DataFrame, classes: DataFrame, busy: DataFrame, lengt
     behind = part(F.greatest(zero, at - side + 1), whole, near(at))
     halves = F.filter(F.array(before, behind), lambda x: F.octet_length(x["body"]) >= length)
     parts = F.explode(F.when(F.col("busy"), halves).otherwise(F.array(part(zero, whole, zero)))).alias("part")
-    lots = max(1, 2 * classes.count() // EXCERPTS_PER_TASK)
-    dealt = sent.select("anchor", "mark", "first_key", "first_start", "doc_id", "key", "start", parts).select("*", "part.*").drop("part")
-    dealt = dealt.select("*", F.pmod(F.xxhash64("anchor", "about"), F.lit(lots)).alias("lot")).drop("about")
-    result = "anchor long, mark long, key long, start long, first_key long, first_start long, low long, high long"
-    return keep(dealt.groupBy("lot").applyInArrow(_later_windows(length), result), "later-windows")
+    lots = (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) // EXCERPTS_PER_TASK + 1
+    dealt = sent.select("anchor", "doc_id", "key", parts).select("anchor", "doc_id", "key", "part.*")
+    dealt = dealt.select("doc_id", "key", "begin", "body", F.pmod(F.xxhash64("anchor", "about"), F.lit(lots)).alias("lot"))
+    return dealt.groupBy("lot").applyInArrow(_later_windows(length), "key long, start long, stop long")
