@@ -140,20 +140,29 @@ def shared_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
     size = len(order)
     before = symbols[order - 1]  # the transform
     step_back = rank[order - 1]
+    # Side by side and preceded by one symbol, suffixes stay side by side one step back: they move as one run.
+    runs = np.append(np.flatnonzero(np.append(True, before[1:] != before[:-1])), size)
+    run_at = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
     ends = np.zeros(size + 1, bool)  # where a common prefix shorter than asked is known
     ends[[0, size]] = True
     low, high = np.array([0]), np.array([size])
     for _ in range(length):
-        wide = high - low
-        at = np.repeat(low - np.concatenate([[0], np.cumsum(wide)[:-1]]), wide) + np.arange(wide.sum())
-        interval = np.repeat(np.arange(len(low)), wide)
-        # In one interval, the suffixes preceded by one symbol stay side by side one step back.
-        turn = np.argsort(interval * size + step_back[at])
-        at, interval = at[turn], interval[turn]
-        new = np.ones(len(at) + 1, bool)
-        new[1:-1] = (interval[1:] != interval[:-1]) | (before[at[1:]] != before[at[:-1]])
+        first = run_at[low]
+        count = run_at[high - 1] - first + 1
+        plain = count == 1
+        one_low, one_high = step_back[low[plain]], step_back[high[plain] - 1] + 1
+        low, high, first, count = low[~plain], high[~plain], first[~plain], count[~plain]
+        interval = np.repeat(np.arange(len(low)), count)
+        run = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(interval))
+        begin, end = np.maximum(runs[run], low[interval]), np.minimum(runs[run + 1], high[interval])
+        # Runs of one symbol in one interval are neighbours one step back.
+        turn = np.argsort(interval * size + step_back[begin])
+        begin, end, interval = begin[turn], end[turn], interval[turn]
+        new = np.ones(len(begin) + 1, bool)
+        new[1:-1] = (interval[1:] != interval[:-1]) | (before[begin[1:]] != before[begin[:-1]])
         cut = np.flatnonzero(new)
-        low, high = step_back[at[cut[:-1]]], step_back[at[cut[1:] - 1]] + 1
+        low = np.append(one_low, step_back[begin[cut[:-1]]])
+        high = np.append(one_high, step_back[end[cut[1:] - 1] - 1] + 1)
         fresh = ~ends[high]
         low, high = low[fresh], high[fresh]
         ends[high] = True
