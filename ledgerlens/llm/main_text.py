@@ -8,33 +8,29 @@ from the bottom, so every block is judged in the light of the whole page.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.page_blocks import made_up_pages, page_blocks
+from ledgerlens.llm.page_blocks import PATH, Path, made_up_pages, page_blocks, place
 
-PATH, WORDS, HIDDEN = 96, 48, 16
+WORDS, HIDDEN = 48, 16
 SIZE = PATH + WORDS + 4
 TRAINING_PAGES = 800
+# Blocks, padding included, that are scored together; a page with more is scored alone.
+LOT_BLOCKS = 8192
 
 
-@lru_cache(maxsize=100_000)
-def _place(name: str, size: int) -> int:
-    return crc32(name.encode("utf-8", "surrogatepass")) % size
-
-
-def block_vectors(blocks: list[tuple[list[str], str, int]]) -> np.ndarray:
+def block_vectors(blocks: list[tuple[Path, str, int]]) -> np.ndarray:
     """One row per block; whole texts count, however long."""
     rows = np.zeros((len(blocks), SIZE), np.float32)
     for row, (path, text, linked) in zip(rows, blocks):
-        for depth, name in enumerate(reversed(path)):
-            row[_place(name, PATH)] += 1.0 if depth < 4 else 0.6
+        row[:PATH] = 0.6 * path.counts
+        for name in path.nearest:
+            row[place(name, PATH)] += 0.4
         words = text.lower().split()
-        np.add.at(row, [PATH + _place(w, WORDS) for w in words], 1.0 / math.sqrt(len(words)))
+        np.add.at(row, [PATH + place(w, WORDS) for w in words], 1.0 / math.sqrt(len(words)))
         row[-4:] = math.log1p(len(words)) / 4, linked / len(text), text[-1] in ".!?:", 1.0
     return rows
 
@@ -43,10 +39,10 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read(x: np.ndarray, w: np.ndarray):
-    """Run one LSTM over (steps, pages, features); returns its outputs and what training needs."""
+def _read(x: np.ndarray, w: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """Run one LSTM over (steps, pages, features); returns its outputs and adds what training needs to ``trace``."""
     steps, pages, _ = x.shape
-    h, c, out, trace = np.zeros((pages, HIDDEN), np.float32), np.zeros((pages, HIDDEN), np.float32), [], []
+    h, c, out = np.zeros((pages, HIDDEN), np.float32), np.zeros((pages, HIDDEN), np.float32), []
     for t in range(steps):
         seen = np.concatenate([x[t], h], 1)
         gates = seen @ w
@@ -56,8 +52,9 @@ def _read(x: np.ndarray, w: np.ndarray):
         squashed = np.tanh(c)
         h = o * squashed
         out.append(h)
-        trace.append((seen, i, f, o, g, before, squashed))
-    return np.stack(out), trace
+        if trace is not None:
+            trace.append((seen, i, f, o, g, before, squashed))
+    return np.stack(out)
 
 
 def _learn(w: np.ndarray, trace, d_out: np.ndarray) -> np.ndarray:
@@ -92,7 +89,7 @@ def _turned(values: np.ndarray, there: np.ndarray) -> np.ndarray:
 def label_blocks(model: list[np.ndarray], pages: list[np.ndarray]) -> list[np.ndarray]:
     """For each page, the probability of every block to be main text."""
     down, up, there = _padded(pages)
-    both = np.concatenate([_read(down, model[0])[0], _turned(_read(up, model[1])[0], there)], 2)
+    both = np.concatenate([_read(down, model[0]), _turned(_read(up, model[1]), there)], 2)
     odds = _sigmoid(both @ model[2][:-1] + model[2][-1])
     return [odds[: len(page), k] for k, page in enumerate(pages)]
 
@@ -113,8 +110,8 @@ def fit_labeller(pages: list[tuple[str, list[bool]]], epochs: int = 8, lot: int
             truth = np.zeros(there.shape, np.float32)
             for k, (_, kept) in enumerate(some):
                 truth[: len(kept), k] = kept
-            (a, trace_a), (b, trace_b) = _read(down, model[0]), _read(up, model[1])
-            both = np.concatenate([a, _turned(b, there)], 2)
+            trace_a, trace_b = [], []
+            both = np.concatenate([_read(down, model[0], trace_a), _turned(_read(up, model[1], trace_b), there)], 2)
             miss = (_sigmoid(both @ model[2][:-1] + model[2][-1]) - truth) * there / there.sum()
             d_both = miss[:, :, None] * model[2][:-1]
             grads = [
@@ -145,8 +142,10 @@ def main_text(model: list[np.ndarray] | None = None):
             blocks = [page_blocks(html) for html in pages.slice(at, 256).to_pylist()]
             # Pages of like length together, so that little is padded.
             order = sorted((k for k in range(len(blocks)) if blocks[k]), key=lambda k: len(blocks[k]))
-            for first in range(0, len(order), 32):
-                some = order[first : first + 32]
+            while order:
+                # The last is the longest.
+                some = order[-max(1, min(32, LOT_BLOCKS // len(blocks[order[-1]]))) :]
+                del order[-len(some) :]
                 for k, odds in zip(some, label_blocks(model, [block_vectors(blocks[k]) for k in some])):
                     texts[at + k] = "\n".join(text for (_, text, _), p in zip(blocks[k], odds) if p >= 0.5)
         return pa.array(texts, pa.string())

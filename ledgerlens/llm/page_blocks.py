@@ -4,29 +4,61 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
+
+import numpy as np
+
+PATH = 96
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset("script style noscript template title textarea select option button svg iframe object".split())
 # Opening one of these ends an open paragraph.
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+# Opening the first ends an open one of the second, unless one of the third lies between.
+_ENDS_LIKE = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+}
 _NAME = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=100_000)
+def place(name: str, size: int) -> int:
+    """The place of a name in a vector of hashed names."""
+    return crc32(name.encode("utf-8", "surrogatepass")) % size
+
+
+class Path(NamedTuple):
+    """The tags around a block, with their classes and ids: the nearest four names, and hashed counts of all."""
+
+    nearest: tuple[str, ...]
+    counts: np.ndarray
+
+
+_TOP = Path((), np.zeros(PATH, np.float32))
+
+
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, list[str]]] = []
-        self.blocks: list[tuple[list[str], str, int]] = []
+        self.open: list[tuple[str, Path]] = []
+        self.opened: Counter[str] = Counter()
+        self.blocks: list[tuple[Path, str, int]] = []
         self.text: list[str] = []
         self.linked = self.silent = 0
 
+    def path(self) -> Path:
+        return self.open[-1][1] if self.open else _TOP
+
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            path = [word for _, words in self.open for word in words]
-            self.blocks.append((path, text, min(self.linked, len(text))))
+            self.blocks.append((self.path(), text, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
     def finish(self):
@@ -45,16 +77,34 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[at][0] not in _INLINE:
                     break
+        like, between = _ENDS_LIKE.get(tag, ((), ()))
+        if any(self.opened[t] for t in like):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in like:
+                    self.leave(at)
+                    break
+                if self.open[at][0] in between:
+                    break
         if tag not in _VOID:
             named = [v for k, v in attrs if v and k in ("class", "id", "role")]
-            self.open.append((tag, [tag, *("." + w for v in named for w in _NAME.findall(v.lower()))]))
+            names = [tag, *("." + w for v in named for w in _NAME.findall(v.lower()))]
+            above = self.path()
+            counts = above.counts.copy()
+            for name in names:
+                counts[place(name, PATH)] += 1
+            self.open.append((tag, Path((*above.nearest, *names)[-4:], counts)))
+            self.opened[tag] += 1
             self.silent += tag in _SILENT
 
     def leave(self, at):
-        self.silent -= sum(tag in _SILENT for tag, _ in self.open[at:])
+        for tag, _ in self.open[at:]:
+            self.silent -= tag in _SILENT
+            self.opened[tag] -= 1
         del self.open[at:]
 
     def handle_endtag(self, tag):
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 if tag not in _INLINE:
@@ -69,8 +119,8 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[list[str], str, int]]:
-    """(names of the tags, classes and ids around it, text, letters in links) of each text block in page order.
+def page_blocks(html: str | None) -> list[tuple[Path, str, int]]:
+    """(path, text, letters in links) of each text block in page order.
 
     Character references are decoded and white space inside a block becomes one
     blank. Scripts, styles and form fields hold no text. Broken markup is read

@@ -1,4 +1,7 @@
+import resource
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm.main_text import TRAINING_PAGES, block_vectors, fit_labeller, label_blocks, main_text
@@ -35,3 +38,20 @@ def test_pages(spark, model):
     assert got[1] == got[2] == got[3] == ""
     assert got[4] == " ".join(["word"] * 50_000)
     assert df.limit(0).select(main_text(model)("html")).count() == 0
+
+
+def test_long_pages_take_bounded_memory(model):
+    extract = main_text(model).func
+    short = [f"<article><p>{'word ' * 30}</p></article>"] * 31
+    pages = ["<article>" + "<p>some text of it</p>" * 50_000, "<ul>" + "<li>one of many" * 50_000, "<div>deep" * 20_000]
+    for page in pages:
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        texts = extract(pa.array([*short, page])).to_pylist()
+        assert texts[0] == " ".join(["word"] * 30)
+        assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000  # kilobytes
+
+
+def test_unclosed_tags_end_as_in_browsers():
+    depth = lambda html: [path.counts.sum() for path, _, _ in page_blocks(html)]
+    assert depth("<ul><li>a<li>b<ul><li>c<li>d</ul><li>e</ul>") == [2, 2, 4, 4, 2]
+    assert depth("<table><tr><td>a<td>b<tr><th>c</table><dl><dt>d<dd>e</dl>") == [3, 3, 3, 2, 2]
