@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.columns import packed, unpacked
 from ledgerlens.llm.scratch import keep
 from ledgerlens.llm.word_hashes import chunks, mix, powers
-from ledgerlens.sources.sizing import broadcast_if_bounded
+from ledgerlens.sources.sizing import MAX_BROADCAST_BYTES, broadcast_if_bounded
 
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 GRAM = 32
@@ -245,10 +245,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "
     spans = keep(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
     cut = F.arrow_udf(_cut, "struct<n_removed: long, n_spans: long, kept_bytes: binary>")
     text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
-    rows = docs.select("row", "key").join(spans, "key", "left").select("row", F.octet_length(text).cast("long").alias("n_bytes"), cut(text, "spans").alias("cut"))
+    rows = _with_side(docs.select("row", "key"), spans, "left").select("row", F.octet_length(text).cast("long").alias("n_bytes"), cut(text, "spans").alias("cut"))
     return unpacked(rows.select("row", "n_bytes", "cut.*"), *ADDED)
 
 
+def _with_side(texts: DataFrame, side: DataFrame, how: str) -> DataFrame:
+    """Join by ``key``; where the side's keys are few enough to broadcast, texts without a partner are not shuffled."""
+    rows = side.count()
+    if rows * 64 > MAX_BROADCAST_BYTES:
+        return texts.join(side, "key", how)
+    keys = F.broadcast(side.select("key"))
+    found = texts.join(keys, "key", "left_semi").join(side, "key")
+    if how == "inner":
+        return found
+    return found.unionByName(texts.join(keys, "key", "left_anti"), allowMissingColumns=True)
+
+
 def _partly_repeated(plain: DataFrame, classes: DataFrame, length: int, kind: str) -> DataFrame:
     """(key, start, stop) of what different excerpts under one anchor share with an earlier one.
 
@@ -262,7 +274,7 @@ def _partly_repeated(plain: DataFrame, classes: DataFrame, length: int, kind: st
     names = ("anchor", "busy", "doc_id", "start", "stop", "at")
     wanted = keep(differing.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("wanted")), "wanted-excerpts")
     schema = f"anchor long, busy boolean, doc_id {kind}, start long, stop long, at long, key long, body binary"
-    texts = plain.select("key", "text").join(wanted, "key")
+    texts = _with_side(plain.select("key", "text"), wanted, "inner")
     sent = texts.mapInArrow(_with_bytes, schema)
 
     part = lambda low, size, about: F.struct(

@@ -40,7 +40,7 @@ def test_pages(spark, model):
     assert df.limit(0).select(main_text(model)("html")).count() == 0
 
 
-def test_long_pages_take_bounded_memory(model):
+def test_long_pages_take_bounded_memory(spark, model):
     extract = main_text(model).func
     short = [f"<article><p>{'word ' * 30}</p></article>"] * 31
     pages = ["<article>" + "<p>some text of it</p>" * 50_000, "<ul>" + "<li>one of many" * 50_000, "<div>deep" * 20_000]
