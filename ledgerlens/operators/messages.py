@@ -79,6 +79,10 @@ def blocked_reason_aging(updates: DataFrame) -> DataFrame:
     micros = F.unix_micros(F.coalesce("_until", newest)) - F.unix_micros("event_time")
     ended = F.col("_until").isNotNull()
     hour = F.lit(MICROS_PER_HOUR)
+    # Some million blocks of a month each exceed a 64-bit sum of microseconds.
+    exact = F.col("_micros").cast("decimal(20,0)")
+    total = F.sum(exact).cast("double")
+    total_ended = F.sum(F.when(F.col("_ended"), exact)).cast("double")
     return (
         changes.where(blocked)
         .withColumns({"_micros": micros, "_ended": ended})
@@ -86,10 +90,10 @@ def blocked_reason_aging(updates: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("blocks"),
             F.count_if(~F.col("_ended")).alias("open_blocks"),
-            (F.sum("_micros") / hour).alias("total_hours"),
-            (F.sum("_micros") / hour / F.count("*")).alias("avg_hours"),
+            (total / hour).alias("total_hours"),
+            (total / hour / F.count("*")).alias("avg_hours"),
             (F.max("_micros") / hour).alias("longest_hours"),
-            (F.sum(F.when(F.col("_ended"), F.col("_micros"))) / hour / F.nullif(F.count_if("_ended"), F.lit(0))).alias("avg_hours_ended"),
+            (total_ended / hour / F.nullif(F.count_if("_ended"), F.lit(0))).alias("avg_hours_ended"),
         )
         .orderBy(F.desc("avg_hours"), F.col("payment_block").asc_nulls_last())
     )

@@ -25,3 +25,18 @@ def test_blocked_reason_aging(spark):
         ("A", 2, 1, 8.0, 4.0, 4.0, 4.0),
         ("R", 1, 0, 1.0, 1.0, 1.0, 1.0),
     ]
+
+
+def test_blocked_hours_beyond_64_bits(spark):
+    # Made-up messages: 40 invoices blocked for some 9,000 years each; the sum of microseconds needs more than 64 bits.
+    updates = spark.range(41).selectExpr(
+        "id as update_id",
+        "cast(id as string) as invoice_num",
+        "if(id = 40, timestamp'9999-01-01', timestamp'1000-01-01') as event_time",
+        "timestamp'9999-01-01' as received_at",
+        "if(id = 40, 'Paid', 'Blocked') as status",
+        "'A' as payment_block",
+    )
+    row = blocked_reason_aging(updates).first()
+    assert (row.blocks, row.open_blocks) == (40, 40)
+    assert row.total_hours == 40 * row.longest_hours and row.avg_hours == row.longest_hours
