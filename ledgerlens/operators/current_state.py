@@ -9,7 +9,7 @@ order, redelivery and batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import EXTRACT_COLUMNS
@@ -21,16 +21,14 @@ MESSAGE_FIELDS = ["status", "payment_date", "amount_paid", "payment_method", "pa
 def invoice_current_state(invoices: DataFrame) -> DataFrame:
     """The latest-extracted row per invoice_num (ties: greatest source_file).
 
-    ``max_by`` is combined map-side, so repeated rows of an invoice collapse
-    before the shuffle.
+    Rows are dealt out by invoice number before they are sorted, so that each
+    sort holds one partition's rows and not a whole input file's. Columns that
+    the caller does not use are not shuffled.
     """
     columns = [c for c in EXTRACT_COLUMNS if c in invoices.columns]
-    latest = F.max_by(F.struct(*columns), F.struct("extracted_at", "source_file"))
-    return (
-        invoices.groupBy(F.col("invoice_num").alias("_key"))
-        .agg(latest.alias("_row"))
-        .select(*[F.col("_row").getField(c).alias(c) for c in columns])
-    )
+    newest_first = Window.partitionBy("invoice_num").orderBy(F.desc("extracted_at"), F.desc("source_file"))
+    ranked = invoices.select(*columns).repartition("invoice_num").withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").select(*columns)
 
 
 def distinct_messages(updates: DataFrame) -> DataFrame:
@@ -70,7 +68,8 @@ def payment_update_merge(state: DataFrame, updates: DataFrame) -> DataFrame:
     newer = F.col("_m_event_time") > F.col("extracted_at")
     order = F.struct("_m_event_time", "_m_update_id")
     merged = joined.groupBy("invoice_num").agg(
-        F.first(F.struct(*[c for c in columns if c != "invoice_num"])).alias("_state"),
+        # The same on all rows of an invoice; one by one, so that unused columns can be left out.
+        *[F.first(c).alias(c) for c in columns if c != "invoice_num"],
         *[
             F.max_by(F.col(f"_m_{f}"), F.when(newer & F.col(f"_m_{f}").isNotNull(), order)).alias(f"_new_{f}")
             for f in MESSAGE_FIELDS
@@ -79,7 +78,7 @@ def payment_update_merge(state: DataFrame, updates: DataFrame) -> DataFrame:
     )
     out = []
     for c in columns:
-        current = F.col("invoice_num") if c == "invoice_num" else F.col("_state").getField(c)
+        current = F.col(c)
         if c in MESSAGE_FIELDS:
             current = F.coalesce(F.col(f"_new_{c}"), current).cast(state.schema[c].dataType)
         out.append(current.alias(c))
