@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_SETTINGS, Settings
 from ledgerlens.operators.current_state import invoice_current_state, payment_update_merge, payment_update_orphans
 from ledgerlens.operators.duplicates import duplicate_invoice_numbers
-from ledgerlens.operators.enrich import enrich
 from ledgerlens.operators.quality import unrecognized_currencies_for_rates
 from ledgerlens.operators.state_history import invoice_state_history
 from ledgerlens.plans.kpis import kpi_summary
@@ -55,7 +54,7 @@ def run_enrichment(
     # One row per distinct unknown code. Every code is named, however many there are.
     for row in spark.read.parquet(paths[UNRECOGNIZED]).orderBy(F.col("row_count").desc(), "currency").toLocalIterator():
         log.warning("currency without a reporting rate converted at 1.0: %r (%d rows)", row["currency"], row["row_count"])
-    write_enriched_export(enrich(invoices, settings), paths[ENRICHED])
+    write_enriched_export(invoices, paths[ENRICHED], settings)
     enriched = spark.read.parquet(paths[ENRICHED])
     kpi_summary(enriched).write.mode("overwrite").parquet(paths[KPIS])
     return paths

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.config import DEFAULT_SETTINGS, Settings
+from ledgerlens.operators.enrich import enrich
+
 # Name under which enriched invoices are exposed to SQL.
 SQL_VIEW_NAME = "ap_data"
 
@@ -15,15 +18,15 @@ def export_order():
     return [F.col("posting_date").asc_nulls_last(), F.col("invoice_num").asc_nulls_last()]
 
 
-def write_enriched_export(enriched: DataFrame, path: str) -> None:
-    """Write all enriched columns, ordered by posting date (NULLs last), invoice number.
+def write_enriched_export(invoices: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Enrich invoices and write all columns, ordered by posting date (NULLs last), invoice number.
 
     A range shuffle on the sort keys gives each task a contiguous slice, so
     part files are in order across files and within each file, and Parquet
     min/max statistics on posting_date let date filters skip files. Any
     earlier export at ``path`` is replaced.
     """
-    enriched.orderBy(*export_order()).write.mode("overwrite").parquet(path)
+    enrich(invoices, settings, order_by=export_order()).write.mode("overwrite").parquet(path)
 
 
 def read_enriched_export(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
