@@ -20,6 +20,7 @@ from ledgerlens.plans.kpis import kpi_summary
 from ledgerlens.plans.reports import REPORT_TITLES, REPORTS
 from ledgerlens.schema import REQUIRED_COLUMNS, require_columns
 from ledgerlens.sources.export_files import csv_ingest, rejected_files
+from ledgerlens.sources.keyed import write_by_invoice
 from ledgerlens.sources.sinks import write_enriched_export
 
 log = logging.getLogger("ledgerlens")
@@ -118,8 +119,7 @@ HISTORY = "state_history"
 
 def write_current_state(spark: SparkSession, invoices: DataFrame, out_dir: str) -> DataFrame:
     """Write the current-state table, one row per invoice_num, and return it as read back."""
-    invoice_current_state(invoices).write.mode("overwrite").parquet(f"{out_dir}/{CURRENT_STATE}")
-    return spark.read.parquet(f"{out_dir}/{CURRENT_STATE}")
+    return write_by_invoice(invoice_current_state(invoices), f"{out_dir}/{CURRENT_STATE}")
 
 
 def run_current_state(
@@ -134,7 +134,7 @@ def run_current_state(
     paths = {name: f"{out_dir}/{name}" for name in (CURRENT_STATE, MERGED_STATE, ORPHANS)}
     state = write_current_state(spark, invoices, out_dir)
     payment_update_merge(state, updates).write.mode("overwrite").parquet(paths[MERGED_STATE])
-    payment_update_orphans(invoices, updates).write.mode("overwrite").parquet(paths[ORPHANS])
+    payment_update_orphans(state, updates).write.mode("overwrite").parquet(paths[ORPHANS])
     orphans = spark.read.parquet(paths[ORPHANS]).count()
     if orphans:
         log.warning("%d messages name an invoice that no extract contains; see %s", orphans, paths[ORPHANS])

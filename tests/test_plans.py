@@ -4,9 +4,14 @@ import contextlib
 import io
 
 from ledgerlens import entrypoints as ep
+from ledgerlens.operators.current_state import invoice_current_state, payment_update_merge
 from ledgerlens.operators.enrich import enrich, enrich_row_level
+from ledgerlens.operators.outliers import amount_outliers
 from ledgerlens.plans import dashboard
+from ledgerlens.plans.kpis import kpi_summary
+from ledgerlens.plans.jobs import write_current_state
 from ledgerlens.sources import tables
+from ledgerlens.sources.sinks import export_order
 from tests.conftest import data_dir
 
 
@@ -51,3 +56,34 @@ def test_top_k_limits_rows_before_the_shuffle(spark):
 def test_full_enrichment_uses_no_cross_join(spark):
     plan = _plan(enrich(tables.invoices(spark, data_dir("sf0.001"))))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_current_state_reports_leave_unused_columns_out(spark):
+    folder = data_dir("sf0.001")
+    unused = ("vendor_name", "gl_account", "invoice_reference", "cost_center")
+    invoices, updates = tables.invoices(spark, folder), tables.payment_updates(spark, folder)
+    state = invoice_current_state(invoices)
+    read = lambda df: df._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1:]
+    for df in (amount_outliers(state), kpi_summary(enrich(payment_update_merge(state, updates)))):
+        assert read(df) and not any(name in part for part in read(df) for name in unused)
+
+
+def test_merge_reads_the_current_state_without_shuffling_it(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    state = write_current_state(spark, tables.invoices(spark, folder), str(tmp_path))
+    merged = payment_update_merge(state, tables.payment_updates(spark, folder))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # Messages are dealt out by id, to drop redeliveries, then by invoice; the state stays where it is.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_export_shuffles_input_columns_only(spark):
+    plan = _plan(enrich(tables.invoices(spark, data_dir("sf0.001")), order_by=export_order()), "simple")
+    below_sort = plan[plan.index("Exchange rangepartitioning"):]
+    assert "aging_bucket" not in below_sort and "invoice_amount_usd" not in below_sort
