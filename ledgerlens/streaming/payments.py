@@ -24,6 +24,7 @@ from ledgerlens.operators.current_state import (
 )
 from ledgerlens.operators.messages import LATENESS_LIMIT_HOURS
 from ledgerlens.schema import MONEY
+from ledgerlens.sources.keyed import read_by_invoice, write_by_invoice
 from ledgerlens.streaming.common import read_or_none, run_to_completion, start
 
 MESSAGE_SCHEMA = T.StructType(
@@ -67,7 +68,7 @@ class PaymentMergeJob:
         """Write the starting state (one row per invoice) once per state folder."""
         if read_or_none(self.spark, self.base_ready) is not None:
             return
-        invoice_current_state(invoices).write.mode("overwrite").parquet(self.base)
+        write_by_invoice(invoice_current_state(invoices), self.base)
         self.spark.range(1).write.mode("overwrite").parquet(self.base_ready)
 
     def start(
@@ -77,6 +78,7 @@ class PaymentMergeJob:
         processing_time: str | None = None,
     ):
         """Start the merge and orphan queries; returns both StreamingQuery handles."""
+        # By path: the streaming join fails over the bucketed table.
         base = self.spark.read.parquet(self.base)
         state_keys = base.select("invoice_num", F.col("extracted_at").alias("_state_extracted_at"))
         order = F.struct("event_time", "update_id")
@@ -160,7 +162,7 @@ class PaymentMergeJob:
 
     def current_state(self) -> DataFrame:
         """One row per invoice: the starting state with its newest message fields."""
-        base = self.spark.read.parquet(self.base)
+        base = read_by_invoice(self.spark, self.base)
         latest = self._latest_changes()
         if latest is None:
             return base.withColumn("last_update_id", F.lit(None).cast("bigint"))
