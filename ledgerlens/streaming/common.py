@@ -9,13 +9,15 @@ from pyspark.sql.utils import AnalysisException
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+def write_partitions(df: DataFrame, path: str, *partition_cols: str, gathered: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; leave the others.
 
     The rebalance hint lets adaptive execution gather each partition's rows
     into few files, splitting only partitions that are too large for one.
+    Rows that have had it already are ``gathered``.
     """
-    df = df.hint("rebalance", *partition_cols)
+    if not gathered:
+        df = df.hint("rebalance", *partition_cols)
     df.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_cols).parquet(path)
 
 

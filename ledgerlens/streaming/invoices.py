@@ -17,14 +17,17 @@ tables. Replaying a batch rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_SETTINGS, Settings
 from ledgerlens.functions.dates import parse_date
-from ledgerlens.operators.enrich import enrich
+from ledgerlens.operators.duplicates import add_duplicate_risk
+from ledgerlens.operators.enrich import add_labels, enrich_row_level, prepare_invoices
 from ledgerlens.plans.kpis import combine_partials, finish_kpis, kpi_partials
-from ledgerlens.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA, REQUIRED_COLUMNS, require_columns
+from ledgerlens.schema import DERIVED_COLUMNS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, REQUIRED_COLUMNS, require_columns
 from ledgerlens.streaming.common import read_or_none, run_to_completion, start, write_partitions
 
 VENDOR_BUCKETS = 64
@@ -55,12 +58,11 @@ def _previous_month(key: str) -> str:
     return f"{year - (month == 1):04d}-{(month - 2) % 12 + 1:02d}"
 
 
-def _partition_filter(pairs) -> F.Column:
-    cond = F.lit(False)
-    for bucket, month in pairs:
-        month_match = F.col("_month").isNull() if month is None else (F.col("_month") == month)
-        cond = cond | ((F.col("_bucket") == bucket) & month_match)
-    return cond
+def _in_partitions(pairs) -> F.Column:
+    """Whether a row's (bucket, month) is among ``pairs``: one lookup, also for many pairs."""
+    month = F.substring(F.col("_month").cast("string"), 1, 7)
+    key = F.concat_ws("|", F.col("_bucket").cast("string"), month)
+    return key.isin([str(b) if m is None else f"{b}|{m}" for b, m in pairs])
 
 
 def read_extract_stream(
@@ -137,39 +139,40 @@ class InvoiceStreamJob:
                 lookback.update({(bucket, before), (bucket, _previous_month(before))})
         lookback -= targets
         window = self.settings.duplicate_days + 1
-        near = F.lit(False)
-        for bucket, month in earliest.items():
-            start_day = F.to_date(F.lit(f"{month}-01"))
-            near = near | (
-                (F.col("_bucket") == bucket)
-                & (parse_date(F.col("posting_date")) >= F.date_sub(start_day, window))
-            )
-        wanted = _partition_filter(targets) | (_partition_filter(lookback) & near)
+        wanted = _in_partitions(targets)
+        if lookback:
+            starts = [F.lit(x) for bucket, month in earliest.items() for x in (bucket, dt.date.fromisoformat(f"{month}-01"))]
+            start_day = F.try_element_at(F.create_map(*starts), F.col("_bucket").cast("int"))
+            near = parse_date(F.col("posting_date")) >= F.date_sub(start_day, window)
+            wanted = wanted | (_in_partitions(lookback) & near)
 
         landed = (
             spark.read.parquet(self.landed)
             .where(wanted & (F.col("_batch") <= batch_id))
             .select(*EXTRACT_COLUMNS, "_bucket", "_month")
         )
-        enriched = enrich(landed, self.settings).where(_partition_filter(targets))
-        enriched = enriched.persist()
-        try:
-            write_partitions(enriched, self.enriched, *PARTITIONS)
-            partials = enriched.groupBy(*PARTITIONS).agg(*kpi_partials())
-            write_partitions(partials, self.kpi_partials, *PARTITIONS)
-            red = enriched.where(F.col("urgency_level") == "Red").select(
-                *ALERT_COLUMNS, F.lit(False).alias("_marker"), *PARTITIONS
-            )
-            # One marker row per rewritten partition, so a partition whose
-            # alerts were all withdrawn is replaced by an empty one.
-            markers = enriched.select(*PARTITIONS).distinct().select(
-                *[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in ALERT_COLUMNS],
-                F.lit(True).alias("_marker"),
-                *PARTITIONS,
-            )
-            write_partitions(red.unionByName(markers), self.alerts, *PARTITIONS)
-        finally:
-            enriched.unpersist()
+        # Gathered before the derived columns are added, so that only input columns are shuffled.
+        flagged = add_duplicate_risk(prepare_invoices(landed), self.settings).where(_in_partitions(targets))
+        flagged = flagged.hint("rebalance", *PARTITIONS)
+        enriched = add_labels(enrich_row_level(flagged, self.settings, parse_dates=False))
+        enriched = enriched.select(*EXTRACT_COLUMNS, *DERIVED_COLUMNS, *PARTITIONS)
+        write_partitions(enriched, self.enriched, *PARTITIONS, gathered=True)
+
+        # The other tables need few columns; these are read back from what was written.
+        written = spark.read.schema(enriched.schema).parquet(self.enriched).where(_in_partitions(targets))
+        partials = written.groupBy(*PARTITIONS).agg(*kpi_partials())
+        write_partitions(partials, self.kpi_partials, *PARTITIONS)
+        red = written.where(F.col("urgency_level") == "Red").select(
+            *ALERT_COLUMNS, F.lit(False).alias("_marker"), *PARTITIONS
+        )
+        # One marker row per rewritten partition, so a partition whose
+        # alerts were all withdrawn is replaced by an empty one.
+        markers = written.select(*PARTITIONS).distinct().select(
+            *[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in ALERT_COLUMNS],
+            F.lit(True).alias("_marker"),
+            *PARTITIONS,
+        )
+        write_partitions(red.unionByName(markers), self.alerts, *PARTITIONS)
 
     def start(self, extracts: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = extracts.writeStream.foreachBatch(self.process_batch)
