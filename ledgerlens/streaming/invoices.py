@@ -6,13 +6,15 @@ the vendor's previous invoice, so a row posted long before it arrives can
 change the flag of the invoice that follows it. Such a change stays inside
 one vendor and at most ``duplicate_days`` after the late row's posting date.
 
-The job therefore keeps every table partitioned by (vendor bucket, posting
-month). For each micro-batch it lands the raw rows, works out which
-partitions the batch can affect (the rows' own month and the month
-``duplicate_days`` later, for their vendor bucket), re-enriches exactly
-those partitions from the landed rows (reading the previous month too, for
-predecessors) and overwrites them in the enriched, KPI-partial and alert
-tables. Replaying a batch rewrites the same partitions with the same rows.
+So each row is enriched and written once, with all that depends on it alone.
+The few columns that duplicate risk and alerts need are kept a second time,
+partitioned by (vendor bucket, posting month). For each micro-batch the job
+works out which partitions the batch can affect (the rows' own month and the
+month ``duplicate_days`` later, for their vendor bucket), sweeps exactly those
+again (reading the previous month too, for predecessors) and replaces their
+part of the table of findings: the rows at duplicate risk and the Red alerts.
+Readers of the enriched table get flags and labels from there. Replaying a
+batch writes the same rows and findings again.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_SETTINGS, Settings
-from ledgerlens.functions.dates import parse_date
 from ledgerlens.operators.duplicates import add_duplicate_risk
-from ledgerlens.operators.enrich import add_labels, enrich_row_level, prepare_invoices
+from ledgerlens.operators.enrich import ROW_LEVEL_COLUMNS, add_labels, enrich_row_level
 from ledgerlens.plans.kpis import combine_partials, finish_kpis, kpi_partials
 from ledgerlens.schema import DERIVED_COLUMNS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, REQUIRED_COLUMNS, require_columns
+from ledgerlens.sources.sizing import broadcast_if_bounded
 from ledgerlens.streaming.common import read_or_none, run_to_completion, start, write_partitions
 
 VENDOR_BUCKETS = 64
@@ -41,6 +43,27 @@ ALERT_COLUMNS = [
     "days_open_as_of_snapshot",
 ]
 PARTITIONS = ["_bucket", "_month"]
+# What tells rows of the enriched table apart, also exact repeats.
+ROW_ID = ["_batch", "_row"]
+# What duplicate risk, labels and alerts are worked out from.
+SWEPT_COLUMNS = [
+    "vendor_num",
+    "posting_date",
+    "invoice_num",
+    "invoice_amount",
+    "extracted_at",
+    "source_file",
+    "status",
+    "is_overdue",
+    "late_payment_flag",
+    "missed_discount_flag",
+    "blocked_over_30_days",
+    "in_review_over_15_days",
+    "outstanding_amount_usd",
+    "days_open_as_of_snapshot",
+    "_exception",
+    "_row",
+]
 
 
 def _bucket(col, buckets: int):
@@ -60,8 +83,7 @@ def _previous_month(key: str) -> str:
 
 def _in_partitions(pairs) -> F.Column:
     """Whether a row's (bucket, month) is among ``pairs``: one lookup, also for many pairs."""
-    month = F.substring(F.col("_month").cast("string"), 1, 7)
-    key = F.concat_ws("|", F.col("_bucket").cast("string"), month)
+    key = F.concat_ws("|", F.col("_bucket").cast("string"), F.col("_month"))
     return key.isin([str(b) if m is None else f"{b}|{m}" for b, m in pairs])
 
 
@@ -88,10 +110,10 @@ class InvoiceStreamJob:
         self.spark = spark
         self.settings = settings
         self.vendor_buckets = vendor_buckets
-        self.landed = f"{state_dir}/landed"
-        self.enriched = f"{state_dir}/enriched"
-        self.kpi_partials = f"{state_dir}/kpi_partials"
-        self.alerts = f"{state_dir}/alerts"
+        self.rows = f"{state_dir}/rows"
+        self.swept = f"{state_dir}/swept"
+        self.kpi_partials = f"{state_dir}/kpi_partials_by_batch"
+        self.findings = f"{state_dir}/findings"
         self.checkpoint = f"{state_dir}/checkpoints/enrich"
 
     def validate(self, landing: str) -> None:
@@ -103,24 +125,35 @@ class InvoiceStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        posted = parse_date(F.col("posting_date"))
-        rows = batch.select(*EXTRACT_COLUMNS).withColumns(
-            {"_bucket": _bucket(F.col("vendor_num"), self.vendor_buckets), "_month": _month_key(posted), "_batch": F.lit(batch_id)}
+        rows = enrich_row_level(batch.select(*EXTRACT_COLUMNS), self.settings)
+        # Labels as they are without duplicate risk.
+        unflagged = add_labels(rows.withColumn("duplicate_risk_flag", F.lit(False)))
+        rows = unflagged.select(
+            *EXTRACT_COLUMNS, *ROW_LEVEL_COLUMNS, F.col("is_exception").alias("_exception"), F.monotonically_increasing_id().alias("_row")
         )
-        write_partitions(rows, self.landed, "_bucket", "_month", "_batch")
+        path = f"{self.rows}/_batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        partials = rows.withColumn("is_exception", F.col("_exception")).agg(*kpi_partials())
+        partials.write.mode("overwrite").parquet(f"{self.kpi_partials}/_batch={batch_id}")
+
+        posted = F.col("posting_date")
+        swept = rows.select(
+            *SWEPT_COLUMNS,
+            _bucket(F.col("vendor_num"), self.vendor_buckets).alias("_bucket"),
+            _month_key(posted).alias("_month"),
+            F.lit(batch_id).cast("long").alias("_batch"),
+        )
+        write_partitions(swept, self.swept, *PARTITIONS, "_batch")
 
         # Partitions whose rows can change: each row's own month and every
         # month its possible successors (up to duplicate_days later) fall in.
         # Steps of half the window hit every month in between, as a month is
         # at least 28 days long.
         span = self.settings.duplicate_days
-        keyed = rows.where(F.col("_bucket") != NO_VENDOR_BUCKET)
-        touched = rows.select("_bucket", "_month")
-        for offset in (span // 2, span):
-            touched = touched.union(
-                keyed.select("_bucket", _month_key(F.date_add(posted, offset)).alias("_month"))
-            )
-        touched = touched.distinct().collect()
+        later = F.array(*[_month_key(F.date_add(posted, offset)) for offset in (0, span // 2, span)])
+        months = F.when(F.col("_bucket") == NO_VENDOR_BUCKET, F.array("_month")).otherwise(later)
+        touched = swept.select("_bucket", F.explode(months).alias("_month")).distinct().collect()
         targets = {(r["_bucket"], r["_month"]) for r in touched}
         if not targets:
             return
@@ -143,36 +176,17 @@ class InvoiceStreamJob:
         if lookback:
             starts = [F.lit(x) for bucket, month in earliest.items() for x in (bucket, dt.date.fromisoformat(f"{month}-01"))]
             start_day = F.try_element_at(F.create_map(*starts), F.col("_bucket").cast("int"))
-            near = parse_date(F.col("posting_date")) >= F.date_sub(start_day, window)
+            near = posted >= F.date_sub(start_day, window)
             wanted = wanted | (_in_partitions(lookback) & near)
 
-        landed = (
-            spark.read.parquet(self.landed)
-            .where(wanted & (F.col("_batch") <= batch_id))
-            .select(*EXTRACT_COLUMNS, "_bucket", "_month")
-        )
-        # Gathered before the derived columns are added, so that only input columns are shuffled.
-        flagged = add_duplicate_risk(prepare_invoices(landed), self.settings).where(_in_partitions(targets))
-        flagged = flagged.hint("rebalance", *PARTITIONS)
-        enriched = add_labels(enrich_row_level(flagged, self.settings, parse_dates=False))
-        enriched = enriched.select(*EXTRACT_COLUMNS, *DERIVED_COLUMNS, *PARTITIONS)
-        write_partitions(enriched, self.enriched, *PARTITIONS, gathered=True)
-
-        # The other tables need few columns; these are read back from what was written.
-        written = spark.read.schema(enriched.schema).parquet(self.enriched).where(_in_partitions(targets))
-        partials = written.groupBy(*PARTITIONS).agg(*kpi_partials())
-        write_partitions(partials, self.kpi_partials, *PARTITIONS)
-        red = written.where(F.col("urgency_level") == "Red").select(
-            *ALERT_COLUMNS, F.lit(False).alias("_marker"), *PARTITIONS
-        )
-        # One marker row per rewritten partition, so a partition whose
-        # alerts were all withdrawn is replaced by an empty one.
-        markers = written.select(*PARTITIONS).distinct().select(
-            *[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in ALERT_COLUMNS],
-            F.lit(True).alias("_marker"),
-            *PARTITIONS,
-        )
-        write_partitions(red.unionByName(markers), self.alerts, *PARTITIONS)
+        landed = spark.read.schema(swept.schema).parquet(self.swept).where(wanted & (F.col("_batch") <= batch_id))
+        flagged = add_labels(add_duplicate_risk(landed, self.settings).where(_in_partitions(targets)))
+        columns = [*ALERT_COLUMNS, "urgency_level", "duplicate_risk_flag", "_exception", *ROW_ID, *PARTITIONS]
+        found = flagged.where(F.col("duplicate_risk_flag") | (F.col("urgency_level") == "Red")).select(*columns)
+        # One empty row per swept partition, so that one whose findings were
+        # all withdrawn is replaced too.
+        markers = spark.createDataFrame(sorted(targets, key=str), "_bucket int, _month string")
+        write_partitions(found.unionByName(markers, allowMissingColumns=True), self.findings, *PARTITIONS)
 
     def start(self, extracts: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = extracts.writeStream.foreachBatch(self.process_batch)
@@ -183,17 +197,20 @@ class InvoiceStreamJob:
         run_to_completion(self.start(read_extract_stream(self.spark, landing, max_files_per_trigger)))
 
     def enriched_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.enriched).drop(*PARTITIONS)
+        rows = self.spark.read.parquet(self.rows).withColumn("_batch", F.col("_batch").cast("long"))
+        risky = self.spark.read.parquet(self.findings).where("duplicate_risk_flag").select(*ROW_ID, "duplicate_risk_flag")
+        risky = broadcast_if_bounded(risky, risky.count(), 64)
+        flagged = rows.join(risky, ROW_ID, "left").withColumn("duplicate_risk_flag", F.coalesce("duplicate_risk_flag", F.lit(False)))
+        return add_labels(flagged).select(*EXTRACT_COLUMNS, *DERIVED_COLUMNS)
 
     def kpi_summary(self) -> DataFrame:
-        return finish_kpis(combine_partials(self.spark.read.parquet(self.kpi_partials)))
+        partials = combine_partials(self.spark.read.parquet(self.kpi_partials))
+        # Duplicate risk makes exceptions of rows that are none without it.
+        more = self.spark.read.parquet(self.findings).agg(F.count_if(F.col("duplicate_risk_flag") & ~F.col("_exception")).alias("_more"))
+        return finish_kpis(partials.crossJoin(more).withColumn("total_exceptions", F.col("total_exceptions") + F.col("_more")))
 
     def red_alerts(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.alerts)
-            .where(~F.col("_marker"))
-            .select(*ALERT_COLUMNS)
-        )
+        return self.spark.read.parquet(self.findings).where(F.col("urgency_level") == "Red").select(*ALERT_COLUMNS)
 
 
 __all__ = ["InvoiceStreamJob", "read_extract_stream"]

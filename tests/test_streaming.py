@@ -55,6 +55,26 @@ def test_invoice_stream_rerun_adds_nothing(spark, tmp_path):
     assert job.enriched_rows().count() == 3
 
 
+def test_late_invoice_leaves_written_rows_in_place(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), tmp_path / "state"
+    first = [invoice(invoice_num=f"INV-{k}", vendor_num="V1", posting_date=f"2025-06-1{k}", invoice_amount=f"{k}00.00") for k in range(1, 5)]
+    late = [invoice(invoice_num="INV-0", vendor_num="V1", posting_date="2025-06-10", invoice_amount="100.00")]
+    job = InvoiceStreamJob(spark, str(state), vendor_buckets=4)
+
+    def files_with_all_columns():
+        files = [str(f) for f in state.rglob("*.parquet")]
+        return {f for f in files if "payment_terms" in spark.read.parquet(f).columns}
+
+    _land(frame(spark, first), landing, "chunk_0000")
+    job.run_available(f"{landing}/*")
+    written = files_with_all_columns()
+    _land(frame(spark, late + late), landing, "chunk_0001")
+    job.run_available(f"{landing}/*")
+    assert written and written <= files_with_all_columns()
+    assert diff_multisets(spark_rows(job.enriched_rows()), spark_rows(enrich(frame(spark, first + late + late)))) == ([], [])
+    assert {r["invoice_num"] for r in job.enriched_rows().where("duplicate_risk_flag").collect()} == {"INV-0", "INV-1"}
+
+
 def _messages(spark, rows):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
