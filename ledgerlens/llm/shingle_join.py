@@ -64,7 +64,8 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Shingles found in several of the texts at hand, with their number."""
 
     def count(sets: list[np.ndarray]) -> pa.RecordBatch:
-        every = np.sort(np.concatenate(sets))
+        every = np.concatenate(sets)
+        every.sort()
         cuts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.zeros(0, np.int64)
         times = np.diff(np.append(cuts, len(every)))
         often = times > 1

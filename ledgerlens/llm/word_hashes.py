@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken together up to this many bytes; a longer text is taken alone.
-CHUNK_BYTES = 1 << 21
+# Hashing needs some 40 times as much memory, in every Python worker.
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(11)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)

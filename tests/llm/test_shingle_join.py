@@ -1,4 +1,7 @@
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from ledgerlens.llm import shingle_join
 from ledgerlens.llm.shingle_join import drop_similar, similar_sets
@@ -90,3 +93,13 @@ def test_one_of_each_group_stays(spark):
     assert left.columns == df.columns
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4, 5]
     assert drop_similar(df.limit(0)).count() == 0
+
+
+def test_memory_for_shingles_does_not_grow_with_the_batch():
+    texts = pa.array([" ".join(f"word{k * n % 9973}" for k in range(300)) for n in range(1, 2001)])
+    tracemalloc.start()
+    try:
+        assert sum(len(s) > 0 for s in shingle_join.shingle_sets(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 5 * texts.nbytes
+    finally:
+        tracemalloc.stop()
