@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import EXTRACT_COLUMNS
+from ledgerlens.sources.sizing import partition_by
 
 # Invoice fields that payment and status messages may change.
 MESSAGE_FIELDS = ["status", "payment_date", "amount_paid", "payment_method", "payment_block"]
@@ -21,13 +22,14 @@ MESSAGE_FIELDS = ["status", "payment_date", "amount_paid", "payment_method", "pa
 def invoice_current_state(invoices: DataFrame) -> DataFrame:
     """The latest-extracted row per invoice_num (ties: greatest source_file).
 
-    Rows are dealt out by invoice number before they are sorted, so that each
-    sort holds one partition's rows and not a whole input file's. Columns that
-    the caller does not use are not shuffled.
+    Rows are counted, then dealt out by invoice number before they are sorted,
+    so that each sort fits into memory. Columns that the caller does not use
+    are not shuffled.
     """
     columns = [c for c in EXTRACT_COLUMNS if c in invoices.columns]
     newest_first = Window.partitionBy("invoice_num").orderBy(F.desc("extracted_at"), F.desc("source_file"))
-    ranked = invoices.select(*columns).repartition("invoice_num").withColumn("_rank", F.row_number().over(newest_first))
+    dealt = partition_by(invoices.select(*columns), invoices.count(), "invoice_num")
+    ranked = dealt.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where("_rank = 1").select(*columns)
 
 
@@ -58,7 +60,7 @@ def payment_update_merge(state: DataFrame, updates: DataFrame) -> DataFrame:
     twice and the state is computed once.
     """
     columns = list(state.columns)
-    messages = distinct_messages(updates).select(
+    messages = distinct_messages(partition_by(updates, updates.count(), "update_id")).select(
         "invoice_num",
         F.col("event_time").alias("_m_event_time"),
         F.col("update_id").alias("_m_update_id"),
