@@ -119,7 +119,7 @@ HISTORY = "state_history"
 
 def write_current_state(spark: SparkSession, invoices: DataFrame, out_dir: str) -> DataFrame:
     """Write the current-state table, one row per invoice_num, and return it as read back."""
-    return write_by_invoice(invoice_current_state(invoices), f"{out_dir}/{CURRENT_STATE}")
+    return write_by_invoice(invoice_current_state(invoices), f"{out_dir}/{CURRENT_STATE}", invoices.count())
 
 
 def run_current_state(

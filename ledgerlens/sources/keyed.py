@@ -9,6 +9,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.sizing import shuffle_partitions
+
 KEY = "invoice_num"
 
 
@@ -16,15 +18,16 @@ def _table_name(path: str) -> str:
     return f"by_invoice_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
 
 
-def write_by_invoice(df: DataFrame, path: str) -> DataFrame:
+def write_by_invoice(df: DataFrame, path: str, rows: int = 0) -> DataFrame:
     """Write ``df`` to ``path`` in buckets by invoice_num, replacing what is there, and return the table.
 
-    The files are plain Parquet. The session's catalog knows the buckets under
-    a name made from the path.
+    ``rows`` is the number of rows that ``df`` was made from: many rows get more
+    buckets, so that a task can sort one in memory. The files are plain Parquet.
+    The session's catalog knows the buckets under a name made from the path.
     """
     spark = df.sparkSession
     name = _table_name(path)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(spark, rows)
     df.write.mode("overwrite").bucketBy(buckets, KEY).sortBy(KEY).option("path", path).saveAsTable(name)
     return spark.table(name)
 

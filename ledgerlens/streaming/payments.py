@@ -68,7 +68,7 @@ class PaymentMergeJob:
         """Write the starting state (one row per invoice) once per state folder."""
         if read_or_none(self.spark, self.base_ready) is not None:
             return
-        write_by_invoice(invoice_current_state(invoices), self.base)
+        write_by_invoice(invoice_current_state(invoices), self.base, invoices.count())
         self.spark.range(1).write.mode("overwrite").parquet(self.base_ready)
 
     def start(

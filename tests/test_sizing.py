@@ -5,6 +5,7 @@ import pytest
 from ledgerlens.operators.current_state import invoice_current_state
 from ledgerlens.operators.duplicates import add_duplicate_risk
 from ledgerlens.operators.enrich import prepare_invoices
+from ledgerlens.plans.jobs import write_current_state
 from ledgerlens.sources import sizing
 from tests.rows import frame, invoice
 
@@ -30,3 +31,8 @@ def test_current_state_sorts_small_partitions(invoices):
 def test_duplicate_risk_sorts_small_partitions(invoices):
     flagged = add_duplicate_risk(prepare_invoices(invoices))
     assert flagged.rdd.getNumPartitions() == 10 and flagged.count() == 100
+
+
+def test_current_state_is_written_in_small_buckets(spark, invoices, tmp_path):
+    state = write_current_state(spark, invoices, str(tmp_path))
+    assert state.groupBy("invoice_num").count().rdd.getNumPartitions() == 10 and state.count() == 100
