@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,16 @@ def write_enriched_export(invoices: DataFrame, path: str, settings: Settings = D
 
 
 def read_enriched_export(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
-    """Read an export back; with ``ordered`` the rows come in export order."""
+    """Read an export back; with ``ordered`` the rows come in export order.
+
+    The files hold consecutive ranges of sorted rows, so reading them one after
+    the other gives that order without sorting again.
+    """
     df = spark.read.parquet(path)
-    return df.orderBy(*export_order()) if ordered else df
+    if not ordered:
+        return df
+    names = sorted(file.rsplit("/", 1)[-1] for file in df.inputFiles())
+    return reduce(DataFrame.union, [spark.read.schema(df.schema).parquet(f"{path}/{name}") for name in names])
 
 
 def register_sql_view(enriched: DataFrame, name: str = SQL_VIEW_NAME) -> DataFrame:
