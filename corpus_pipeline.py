@@ -8,7 +8,6 @@ one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, exact_copies, shingle_join, source_mixing, toxicity
 from ledgerlens.llm.jobs import tokenizer_spec
@@ -39,9 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    spec = tokenizer_spec()
-    ids = docs.select("doc_id", "lang", "source", bpe.token_ids(spec)("text").alias("token_ids"))
-    return ids.select("*", F.size("token_ids").alias("n_tokens"), bpe.token_text(spec)("token_ids").alias("decoded"))
+    return bpe.replace_text(docs.select("doc_id", "lang", "source", "text"), tokenizer_spec())
 
 
 STAGES = [

@@ -20,12 +20,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.word_hashes import distinct
 
 # Texts are encoded together until they hold this many different pieces between blanks.
 PIECES_TOGETHER = 200_000
+# Tokens laid out, and turned back into text, together; each takes some 25 bytes meanwhile.
+TOKENS_TOGETHER = 1_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -41,6 +45,15 @@ def _runs(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _together(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, last + 1) of consecutive texts with up to TOKENS_TOGETHER tokens in all; a longer text is alone."""
+    ends, first = np.cumsum(np.append(0, sizes)), 0
+    while first < len(sizes):
+        last = int(np.searchsorted(ends, ends[first] + TOKENS_TOGETHER, "right")) - 1
+        yield first, (last := max(first + 1, last))
+        first = last
+
+
 class WordPairEncoder:
     """Encodes and decodes by a tokenizer file with word-end marks."""
 
@@ -173,32 +186,36 @@ class WordPairEncoder:
         return tokens[_runs(length[word], (np.cumsum(length) - length)[word])], np.diff(before[np.append(0, np.cumsum(sizes, dtype=np.int64))])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(tokens in a row, how many each text has) of consecutive texts. Null counts as empty.
+        """(tokens in a row, how many each text has) of consecutive texts, few texts at a time. Null counts as empty.
 
         No word reaches across a blank, so each different piece between blanks is read once.
         """
         numbers, found = defaultdict(count().__next__), []
 
-        def tokens() -> tuple[np.ndarray, np.ndarray]:
+        def tokens() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             ids, sizes = self.pieces(list(numbers))
-            starts = np.cumsum(sizes) - sizes
-            each = [ids[_runs(sizes[p], starts[p])] for p in found]
-            return np.concatenate([*each, ids[:0]]), np.array([len(x) for x in each], np.int64)
+            ids, starts = ids.astype(np.int32), np.cumsum(sizes) - sizes
+            lengths = np.array([sizes[p].sum() for p in found], np.int64)
+            for first, last in _together(lengths):
+                yield np.concatenate([ids[_runs(sizes[p], starts[p])] for p in found[first:last]]), lengths[first:last]
 
         for text in texts:
             pieces = (text.as_py() or "").replace("\n", " ").split(" ")
             found.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
             if len(numbers) > PIECES_TOGETHER:
-                yield tokens()
+                yield from tokens()
                 numbers, found = defaultdict(count().__next__), []
-        yield tokens()
+        yield from tokens()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each row joined by blanks."""
-        tokens = self.tokens.take(ids.flatten())
+        """The tokens of each row joined by blanks, few rows at a time."""
         sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        ends = pa.array(np.cumsum(np.append(0, sizes)), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), pa.scalar(" ", pa.large_string()))
+        texts = [pa.array([], pa.string())]
+        for first, last in _together(sizes):
+            tokens = self.tokens.take(ids.slice(first, last - first).flatten())
+            ends = pa.array(np.cumsum(np.append(0, sizes[first:last])), pa.int32())
+            texts.append(pc.binary_join(pa.ListArray.from_arrays(ends, tokens), pa.scalar(" ", pa.large_string())).cast(pa.string()))
+        return pa.concat_arrays(texts)
 
 
 @lru_cache(maxsize=2)
@@ -206,14 +223,17 @@ def _encoder(spec: str) -> WordPairEncoder:
     return WordPairEncoder(spec)
 
 
+def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Each text's tokens as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, sizes)), pa.int32()), pa.array(ids))
+
+
 def token_ids(spec: str):
     """A column function from text to token ids, by the text of a tokenizer file. Null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [(ids.astype(np.int32), sizes) for ids, sizes in _encoder(spec).encode(texts)]
-        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts])))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(_lists(*part) for part in _encoder(spec).encode(texts))])
 
     return encode
 
@@ -223,6 +243,32 @@ def token_text(spec: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return _encoder(spec).decode(ids).cast(pa.string())
+        return _encoder(spec).decode(ids)
 
     return decode
+
+
+def replace_text(docs: DataFrame, spec: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, ``n_tokens`` and ``decoded`` in place of the text. Null counts as empty.
+
+    Rows are passed on a few at a time, so a task's memory depends neither on
+    how many rows come together nor on how long their texts are in all.
+    """
+    others = [f for f in docs.schema if f.name != text_col]
+    names = [f.name for f in others]
+    schema = T.StructType(others).add("token_ids", T.ArrayType(T.IntegerType())).add("n_tokens", T.IntegerType()).add("decoded", T.StringType())
+    return docs.select(*names, text_col).mapInArrow(_replaced(spec, names), schema)
+
+
+def _replaced(spec: str, names: list[str]):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for ids, sizes in _encoder(spec).encode(batch.column(len(names))):
+                lists = _lists(ids, sizes)
+                others = batch.slice(first, len(sizes)).columns[: len(names)]
+                columns = [*others, lists, pa.array(sizes, pa.int32()), _encoder(spec).decode(lists)]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "token_ids", "n_tokens", "decoded"])
+                first += len(sizes)
+
+    return encode
