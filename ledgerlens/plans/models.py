@@ -36,6 +36,17 @@ CATEGORY_FEATURES = [
     "discount_terms",
     "currency",
 ]
+# What the cash forecast reads of the enriched current state.
+FORECAST_COLUMNS = [
+    "vendor_num",
+    "expense_type",
+    "currency",
+    "status",
+    "posting_date",
+    "days_to_pay",
+    "outstanding_amount",
+    "outstanding_amount_usd",
+]
 # Pseudo-count pulling a category's rate toward the overall rate.
 SMOOTHING = 20.0
 
@@ -181,7 +192,8 @@ def _with_forecast(enriched: DataFrame, as_of: dt.date) -> DataFrame:
 def cash_forecast_by_week(current: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected cash out per week and currency from open balances.
 
-    Takes the enriched current state, one row per invoice. Each open invoice
+    Takes the enriched current state, one row per invoice, of which it reads
+    ``FORECAST_COLUMNS`` several times. Each open invoice
     with a balance counts in the week (Monday) of its expected payment date,
     which never lies before ``as_of``; invoices without an expected date stand
     under a NULL week, so that totals reconcile.

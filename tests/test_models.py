@@ -80,3 +80,10 @@ def test_rates_come_from_earlier_days_only(spark):
 
     # Third day: 2 of 3 so far, drawn toward (2 + 1) / (3 + 2) by 20 pseudo rows.
     assert rates([0.0, 0.0]) == rates([1.0, 1.0]) == {0: 0.5, 1: 0.5, 2: 0.5, 3: 0.6087, 4: 0.6087}
+
+
+def test_cash_forecast_works_out_the_current_state_once(spark):
+    from ledgerlens import entrypoints as ep
+
+    files = ep.cash_forecast_by_week(spark, data_dir("sf0.001")).inputFiles()
+    assert files and all("/cash_forecast/" in file for file in files)
