@@ -34,6 +34,10 @@ def test_row_level_enrichment_has_no_shuffle(spark):
     assert "Window" not in optimized and "Join" not in optimized and "Aggregate" not in optimized
 
 
+def test_dates_are_cast_without_a_formatter(spark):
+    assert "gettimestamp" not in _plan(ep.parse_dates(spark, data_dir("sf0.001")), "extended").lower()
+
+
 def test_duplicate_risk_takes_one_shuffle(spark):
     plan = _plan(ep.duplicate_risk(spark, data_dir("sf0.001")), "simple")
     assert "Window" in plan and "Join" not in plan
