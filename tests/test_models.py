@@ -82,8 +82,10 @@ def test_rates_come_from_earlier_days_only(spark):
     assert rates([0.0, 0.0]) == rates([1.0, 1.0]) == {0: 0.5, 1: 0.5, 2: 0.5, 3: 0.6087, 4: 0.6087}
 
 
-def test_cash_forecast_works_out_the_current_state_once(spark):
+def test_cash_forecast_works_out_the_current_state_once(spark, tmp_path):
     from ledgerlens import entrypoints as ep
 
-    files = ep.cash_forecast_by_week(spark, data_dir("sf0.001")).inputFiles()
+    # A path of its own: a result that is still cached names no files.
+    (tmp_path / "tables").symlink_to(data_dir("sf0.001"))
+    files = ep.cash_forecast_by_week(spark, str(tmp_path / "tables")).inputFiles()
     assert files and all("/cash_forecast/" in file for file in files)
